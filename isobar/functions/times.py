@@ -41,13 +41,13 @@ def forecast_instant(date: Column | str, clock: Column | str | None = None) -> C
         & (F.pmod(hhmm, F.lit(100)) < 60)
     )
     stamp = F.try_make_timestamp(
-        (date / 10000).cast("int"),
-        F.pmod((date / 100).cast("long"), F.lit(100)).cast("int"),
-        F.pmod(date, F.lit(100)).cast("int"),
-        (hhmm / 100).cast("int"),
-        F.pmod(hhmm, F.lit(100)).cast("int"),
-        F.lit(0),
-        F.lit("UTC"),
+        years=(date / 10000).cast("int"),
+        months=F.pmod((date / 100).cast("long"), F.lit(100)).cast("int"),
+        days=F.pmod(date, F.lit(100)).cast("int"),
+        hours=(hhmm / 100).cast("int"),
+        mins=F.pmod(hhmm, F.lit(100)).cast("int"),
+        secs=F.lit(0),
+        timezone=F.lit("UTC"),
     )
     return F.when(ok, stamp)
 
@@ -55,7 +55,7 @@ def forecast_instant(date: Column | str, clock: Column | str | None = None) -> C
 def parse_time_label(label: Column | str) -> Column:
     """Mixed-format labels to UTC instants; a missing offset means UTC, junk gives null."""
     s = _col(label)
-    m = F.regexp_like(s, F.lit(TIME_LABEL_PATTERN))
+    m = s.rlike(TIME_LABEL_PATTERN)
 
     def g(i: int) -> Column:
         return F.regexp_extract(s, TIME_LABEL_PATTERN, i)
@@ -102,7 +102,7 @@ def short_time_label(ts: Column | str) -> Column:
 def parse_run_date(text: Column | str) -> Column:
     """Exactly eight digits forming a real date, else null (no trimming)."""
     s = _col(text)
-    return F.when(F.regexp_like(s, F.lit(r"^\d{8}$")), F.try_to_date(s, F.lit("yyyyMMdd")))
+    return F.when(s.rlike(r"^\d{8}$"), F.try_to_date(s, "yyyyMMdd"))
 
 
 def provider_date(ts: Column | str) -> Column:

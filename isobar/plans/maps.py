@@ -179,3 +179,20 @@ def coverage_fraction(spark: SparkSession, root: str, footprints: tuple[str, ...
     n = raster.COVERAGE_SUPERSAMPLE ** 2
     cov = F.round(F.coalesce("k", F.lit(0)) * 255.0 / n).cast("int")
     return out.select(GRID, "shape", F.col("prow").alias("row"), F.col("pcol").alias("col"), cov.alias("coverage"))
+
+
+def map_frames(spark: SparkSession, root: str) -> DataFrame:
+    """The map analysis of every usable grid: projected frames, labels and colour bins.
+
+    Grids that break an input rule are left out (see ``validate_grid``) rather
+    than failing the whole job.
+    """
+    from isobar.functions import times
+
+    gr = GridRaster(spark, root)
+    proj = raster.projected_frames(gr.dense, gr.resample)
+    bounds = scale_bounds(spark, root).filter(~F.col("symmetric"))
+    binned = raster.colour_bins(proj, bounds, [GRID])
+    stamps = gr.frames.select(GRID, "t", F.col("instant").alias("valid_time"))
+    out = binned.join(stamps, [GRID, "t"])
+    return out.select(GRID, "t", "valid_time", times.time_label("valid_time").alias("label"), "row", "x", "value", "bin")

@@ -63,6 +63,19 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def ship_by_value(*modules) -> None:
+    """Send these modules' code along with task closures instead of importing it there.
+
+    Executor-side helpers (the GRIB decoder, object landing) then run even where
+    the package is not installed on the workers; on a cluster, shipping the package
+    with ``--py-files`` works as well.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        cloudpickle.register_pickle_by_value(m)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/isobar-{purpose}-{uuid.uuid4().hex[:12]}"
