@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions import geo, times, units
+from isobar.operators.common import bounded_broadcast
 
 FLOAT32_MAX = 3.4028234663852886e38
 GRID = "grid_name"
@@ -104,7 +105,14 @@ def convert_temperature(df: DataFrame, grid_units: DataFrame, metric: str = "tem
 
 
 def with_instant(df: DataFrame, time_col: str = "valid_time") -> DataFrame:
-    return df.withColumn("instant", times.parse_time_label(time_col))
+    """Add the UTC ``instant`` of each row's time label.
+
+    Labels repeat across a grid's cells, so each distinct label is parsed once and
+    the instants are joined back (broadcast after a size check).
+    """
+    labels = df.select(time_col).distinct().filter(F.col(time_col).isNotNull())
+    labels = labels.withColumn("instant", times.parse_time_label(time_col))
+    return df.join(bounded_broadcast(labels), time_col, "left")
 
 
 def validate_grid(df: DataFrame, metric: str = "temperature", group: str = GRID) -> DataFrame:
