@@ -2,8 +2,8 @@
 
 Every job in the package assumes UTC session time (forecast clocks are UTC) and
 adaptive execution. Jobs that persist tables or cut lineage write under the
-shared folder named by ``spark.checkpoint.dir``; they never fall back to a
-machine-local temporary folder.
+shared folder named by ``spark.checkpoint.dir``, or inside the SQL warehouse where
+that is unset; they never fall back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Raw objects travel through Arrow in small batches: one object can be large.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
 # Rows a side may hold before a job stops broadcasting it and shuffles instead.
@@ -47,17 +45,18 @@ def builder(app_name: str = "isobar", master: str | None = None) -> SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job-owned tables."""
+    """The folder, shared by all executors, for checkpoints and job-owned tables.
+
+    ``spark.checkpoint.dir`` names it. Where that is unset, a folder inside the SQL
+    warehouse serves, which executors share as well.
+    """
     sc = spark.sparkContext
-    value = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
+    value = (
+        sc.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_isobar"
     )
-    if not value:
-        value = sc.getCheckpointDir()
-    if not value:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: jobs that persist tables need a shared folder"
-        )
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(value)
     return value.rstrip("/")
