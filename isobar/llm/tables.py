@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from isobar import session
 
+#: Functions over texts need many times a batch's size while they run.
+BATCH_BYTES = 4 << 20
+
 
 def save(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to a new folder in the cluster's shared storage and read it back.
@@ -30,13 +33,23 @@ def filled_text(column: pa.ChunkedArray | pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
+def small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each part is small or a single row."""
+    if batch.num_rows > 1 and batch.nbytes > BATCH_BYTES:
+        half = batch.num_rows // 2
+        yield from small_batches(batch.slice(0, half))
+        yield from small_batches(batch.slice(half))
+    elif batch.num_rows:
+        yield batch
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply a function to each Arrow batch of a DataFrame."""
+    """Apply a function to the rows of a DataFrame, in Arrow batches of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            for part in small_batches(batch):
+                yield function(part)
 
     return df.mapInArrow(run, schema)
 
