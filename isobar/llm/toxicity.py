@@ -129,8 +129,10 @@ def train(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_DOCUMENTS) -
 
     found = map_batches(rows.select("doc_id", F.col("toxic").cast("int"), "text"), run, "doc_id long, toxic int, features binary, sentence binary").toArrow()
     order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
-    features, sentence = found["features"].to_pylist(), found["sentence"].to_pylist()
-    shaped = [(np.frombuffer(features[i], np.int32).reshape(-1, len(BEGINNINGS) + 1), np.frombuffer(sentence[i], np.int32)) for i in order]
+    # The arrays are views of what was received, not copies.
+    numbers = lambda name: [np.frombuffer(x.as_buffer(), np.int32) for x in found[name]]
+    features, sentence = numbers("features"), numbers("sentence")
+    shaped = [(features[i].reshape(-1, len(BEGINNINGS) + 1), sentence[i]) for i in order]
     return fit(shaped, found["toxic"].to_numpy()[order])
 
 
