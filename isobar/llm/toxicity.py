@@ -24,9 +24,11 @@ from isobar.llm import words
 from isobar.llm.tables import column, filled_text, map_batches
 
 #: Labelled documents, chosen by a hash of their id, that the model is fitted on.
-TRAINING_DOCUMENTS = 12_000
+TRAINING_DOCUMENTS = 8_000
 REJECTED_SCORE = 0.7
 FEATURE_BITS = 20
+#: Bias of a model that has seen no toxic document.
+NO_TOXICITY = -12.0
 #: Besides the whole word, its first bytes are features: they catch inflected and compound forms.
 BEGINNINGS = (6, 5, 4)
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
@@ -84,7 +86,7 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, rounds: in
         owner.append(np.full(local[-1] + 1, d))
         n_sentences += int(local[-1]) + 1
     if not kept or not len(telling):
-        return Model(np.zeros(size, dtype=np.float32), -12.0)
+        return Model(np.zeros(size, dtype=np.float32), NO_TOXICITY)
     cells = np.unique(np.concatenate(rows) * len(telling) + np.concatenate(columns))
     row, col, owner, y = cells // len(telling), cells % len(telling), np.concatenate(owner), toxic[kept].astype(np.float64)
     weights, bias = np.full(len(telling), 0.5), -5.0
@@ -127,13 +129,23 @@ def train(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_DOCUMENTS) -
             ["doc_id", "toxic", "features", "sentence"],
         )
 
-    found = map_batches(rows.select("doc_id", F.col("toxic").cast("int"), "text"), run, "doc_id long, toxic int, features binary, sentence binary").toArrow()
-    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
-    # The arrays are views of what was received, not copies.
-    numbers = lambda name: [np.frombuffer(x.as_buffer(), np.int32) for x in found[name]]
-    features, sentence = numbers("features"), numbers("sentence")
-    shaped = [(features[i].reshape(-1, len(BEGINNINGS) + 1), sentence[i]) for i in order]
-    return fit(shaped, found["toxic"].to_numpy()[order])
+    found = map_batches(rows.select("doc_id", F.col("toxic").cast("int"), "text"), run, "doc_id long, toxic int, features binary, sentence binary")
+
+    def learn(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+        numbers = lambda name: [np.frombuffer(x.as_buffer(), np.int32) for x in sample[name]]
+        docs = [(f.reshape(-1, len(BEGINNINGS) + 1), s) for f, s in zip(numbers("features"), numbers("sentence"))]
+        model = fit(docs, sample["toxic"].to_numpy())
+        used = np.flatnonzero(model.weights)
+        # The bias is the weight of no feature.
+        return pa.table({"feature": np.append(used, -1).astype(np.int32), "weight": np.append(model.weights[used], model.bias).astype(np.float64)})
+
+    # One task fits the model: the sample is bounded, and the driver gets the weights alone.
+    learned = found.groupBy(F.lit(0)).applyInArrow(learn, "feature int, weight double").toArrow()
+    feature, weight = learned["feature"].to_numpy(), learned["weight"].to_numpy()
+    weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
+    weights[feature[feature >= 0]] = weight[feature >= 0]
+    return Model(weights, float(weight[feature < 0].sum()) if len(weight) else NO_TOXICITY)
 
 
 def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
