@@ -141,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_DOCUMENTS) -
         return pa.table({"feature": np.append(used, -1).astype(np.int32), "weight": np.append(model.weights[used], model.bias).astype(np.float64)})
 
     # One task fits the model: the sample is bounded, and the driver gets the weights alone.
-    learned = found.groupBy(F.lit(0)).applyInArrow(learn, "feature int, weight double").toArrow()
+    learned = found.withColumn("model", F.lit(0)).groupBy("model").applyInArrow(learn, "feature int, weight double").toArrow()
     feature, weight = learned["feature"].to_numpy(), learned["weight"].to_numpy()
     weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
     weights[feature[feature >= 0]] = weight[feature >= 0]
