@@ -1,49 +1,29 @@
-"""Temperature unit codes and affine conversion between °F, °C and K."""
+"""Temperature units: reading their labels, and conversion between °F, °C and K."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unit spellings understood as a temperature scale, and the scale they name.
-TEMPERATURE_CODES = {
-    "f": "F",
-    "fahrenheit": "F",
-    "c": "C",
-    "celsius": "C",
-    "k": "K",
-    "kelvin": "K",
-}
-# Size of one degree in kelvin, and the value of 0 °C, on each scale.
-_DEGREE_SIZE = {"F": 5.0 / 9.0, "C": 1.0, "K": 1.0}
-_ZERO_CELSIUS = {"F": 32.0, "C": 0.0, "K": 273.15}
 SCALES = ("F", "C", "K")
 
 
-def affine(source: str, target: str, *, difference: bool = False) -> tuple[float, float]:
-    """(scale, offset) with target = value·scale + offset; differences drop the offset."""
-    scale = _DEGREE_SIZE[source] / _DEGREE_SIZE[target]
-    if difference:
-        return scale, 0.0
-    return scale, _ZERO_CELSIUS[target] - _ZERO_CELSIUS[source] * scale
+def _col(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def unit_code(label: Column | str) -> Column:
     """'F', 'C' or 'K' for a units label, ignoring case, blanks and one leading '°'/'º'."""
-    s = F.col(label) if isinstance(label, str) else label
-    s = F.trim(F.regexp_replace(F.trim(F.lower(s)), r"^[°º]", ""))
-    code = F.lit(None).cast("string")
-    for spelling, scale in TEMPERATURE_CODES.items():
-        code = F.when(s == spelling, F.lit(scale)).otherwise(code)
-    return code
-
-
-def convert(value: Column | str, code: Column | str, target: str, *, difference: bool = False) -> Column:
-    """Convert ``value`` from the scale named by ``code`` to ``target``; unknown codes give null."""
-    v = F.col(value) if isinstance(value, str) else value
-    c = F.col(code) if isinstance(code, str) else code
-    out = F.lit(None).cast("double")
-    for source in SCALES:
-        scale, offset = affine(source, target, difference=difference)
-        out = F.when(c == source, v * F.lit(scale) + F.lit(offset)).otherwise(out)
-    return out
+    name = F.trim(F.regexp_replace(F.trim(F.lower(_col(label))), r"^[°º]", ""))
+    return (
+        F.when(name.isin("f", "fahrenheit"), "F").when(name.isin("c", "celsius"), "C").when(name.isin("k", "kelvin"), "K")
+    )
+
+
+def convert(value: Column | str, code: Column | str, target: str) -> Column:
+    """Convert temperatures from the scale named by ``code`` to ``target``; unknown codes give null."""
+    value, code = _col(value), _col(code)
+    celsius = F.when(code == "C", value).when(code == "F", (value - 32) / 1.8).when(code == "K", value - 273.15)
+    converted = {"C": celsius, "F": celsius * 1.8 + 32, "K": celsius + 273.15}[target]
+    # A value on its own scale already stays exactly as it is.
+    return F.when(code == target, value).otherwise(converted)

@@ -1,24 +1,7 @@
-"""Small helpers shared by operators: checked broadcasts and eager checks."""
+"""Small helpers shared by operators."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from isobar.session import BROADCAST_ROW_LIMIT
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize a side expected to be small and broadcast it only if it really is.
-
-    The side is persisted and counted once; above ``limit`` rows it is returned
-    as is, so the join falls back to a shuffle join instead of flooding executors.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def require(condition: bool, message: str) -> None:
     if not condition:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.functions import geo, times, units
-from isobar.operators.common import bounded_broadcast
 
 FLOAT32_MAX = 3.4028234663852886e38
 GRID = "grid_name"
@@ -112,7 +111,7 @@ def with_instant(df: DataFrame, time_col: str = "valid_time") -> DataFrame:
     """
     labels = df.select(time_col).distinct().filter(F.col(time_col).isNotNull())
     labels = labels.withColumn("instant", times.parse_time_label(time_col))
-    return df.join(bounded_broadcast(labels), time_col, "left")
+    return df.join(labels, time_col, "left")
 
 
 def validate_grid(df: DataFrame, metric: str = "temperature", group: str = GRID) -> DataFrame:

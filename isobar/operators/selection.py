@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobar.functions import geo, times
-from isobar.operators.common import bounded_broadcast, require
+from isobar.operators.common import require
 
 STORED_AREAS = ("us48", "europe")
 FALLBACK_AREA = "forecast"
@@ -144,7 +144,7 @@ def best_forecast(rows: DataFrame, chosen: DataFrame, axes: TimeAxes | None = No
     axes = axes or axes_for(rows)
     keys = ["region", *axes.cycle, *axes.valid, "perturbationNumber"]
     probe = rows.withColumns({f"_k_{c}": times.clock_or_midnight(c) if c in axes.clocks else F.col(c) for c in keys})
-    small = bounded_broadcast(chosen.select(*[F.col(c).alias(f"_c_{c}") for c in keys], "latest"))
+    small = chosen.select(*[F.col(c).alias(f"_c_{c}") for c in keys], "latest")
     cond = [probe[f"_k_{c}"].eqNullSafe(small[f"_c_{c}"]) for c in keys]
     joined = probe.join(small, cond, "inner")
     return joined.drop(*[f"_k_{c}" for c in keys], *[f"_c_{c}" for c in keys])

@@ -20,9 +20,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-# Rows a side may hold before a job stops broadcasting it and shuffles instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin UTC session time and the other settings the jobs assume."""

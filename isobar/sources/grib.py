@@ -147,6 +147,11 @@ def _unpack(data: bytes, count: int, nbits: int) -> np.ndarray:
     return (bits * weights).sum(axis=1).astype(np.float64)
 
 
+def _present(bitmap: bytes, npts: int) -> np.ndarray:
+    """Which points of the grid hold a value."""
+    return np.unpackbits(np.frombuffer(bitmap, dtype=np.uint8))[:npts].astype(bool)
+
+
 def _hhmm(t: dt.datetime) -> int:
     return t.hour * 100 + t.minute
 
@@ -159,8 +164,18 @@ def decode(buf: bytes, max_messages: int | None = None) -> Iterator[Message]:
     """Yield each message of an object; the whole object is checked before the first.
 
     Raises :class:`GribError` before yielding anything when any message is
-    truncated, malformed or uses an unsupported template.
+    truncated, malformed or uses an unsupported template. Coordinates and values
+    are built for one message at a time.
     """
+    try:
+        yield from _messages(buf, max_messages)
+    except GribError:
+        raise
+    except (ValueError, IndexError, OverflowError, struct.error) as error:
+        raise GribError(f"malformed message: {error}") from error
+
+
+def _messages(buf: bytes, max_messages: int | None) -> Iterator[Message]:
     plans = []
     bitmap: bytes | None = None
     for index, (off, total) in enumerate(split_messages(buf)):
@@ -191,7 +206,7 @@ def decode(buf: bytes, max_messages: int | None = None) -> Iterator[Message]:
         ref_value = struct.unpack(">f", buf[s5 + 11 : s5 + 15])[0]
         e, d, nbits = _s(buf, s5 + 15, 2), _s(buf, s5 + 17, 2), buf[s5 + 19]
         s3, l3 = secs[3]
-        lats, lons, npts = _grid(buf, s3, l3)
+        npts = _grid(buf, s3, l3)[2]
         if 6 in secs:
             s6, l6 = secs[6]
             indicator = buf[s6 + 5]
@@ -209,18 +224,15 @@ def decode(buf: bytes, max_messages: int | None = None) -> Iterator[Message]:
         else:
             use = None
         if use is None:
-            present = None
             if count != npts:
                 raise GribError(f"message {index} holds {count} values for {npts} points")
         else:
             if len(use) * 8 < npts:
                 raise GribError(f"message {index} bitmap is shorter than the grid")
-            present = np.unpackbits(np.frombuffer(use, dtype=np.uint8))[:npts].astype(bool)
-            if int(present.sum()) != count:
+            if int(_present(use, npts).sum()) != count:
                 raise GribError(f"message {index} bitmap does not match its value count")
         s7, l7 = secs[7]
-        data = bytes(buf[s7 + 5 : s7 + l7])
-        if (count * nbits + 7) // 8 > len(data):
+        if (count * nbits + 7) // 8 > l7 - 5:
             raise GribError(f"message {index} data section is shorter than its packed values")
         short, units = PARAMETERS.get((discipline, cat, num), ("unknown", "unknown"))
         short = LEVEL_SHORT_NAMES.get((short, ltype, level), short)
@@ -228,15 +240,17 @@ def decode(buf: bytes, max_messages: int | None = None) -> Iterator[Message]:
         valid = ref + dt.timedelta(hours=hours)
         plans.append(
             (index, ref, valid, str(step), member, short, units, LEVEL_TYPES.get(ltype, str(ltype)), level,
-             lats, lons, npts, present, count, nbits, data, ref_value, e, d)
+             (s3, l3), use, count, nbits, (s7 + 5, s7 + l7), ref_value, e, d)
         )
     if not plans:
         raise GribError("no GRIB messages")
-    for (index, ref, valid, step, member, short, units, ltype, level, lats, lons, npts, present, count, nbits,
+    for (index, ref, valid, step, member, short, units, ltype, level, grid, use, count, nbits,
          data, ref_value, e, d) in plans:
         if max_messages is not None and index >= max_messages:
             break
-        packed = _unpack(data, count, nbits)
+        lats, lons, npts = _grid(buf, *grid)
+        present = None if use is None else _present(use, npts)
+        packed = _unpack(bytes(buf[data[0] : data[1]]), count, nbits)
         vals = (ref_value + packed * (2.0 ** e)) / (10.0 ** d)
         out = np.full(npts, np.nan)
         if present is None:

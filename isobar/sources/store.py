@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from isobar.operators.common import bounded_broadcast
 from isobar.sources import datasets
 
 # Marker columns: null on point rows; set on per-object 'loaded' and 'rejected' rows.
@@ -140,7 +139,7 @@ class ForecastStore:
         owned = ledger.filter(F.col("seg").isNotNull()).select("db_path", "seg")
         load_segs = [r[0] for r in owned.select("seg").distinct().collect()]
         base = self._segments(v.base)
-        owned_b = bounded_broadcast(owned)
+        owned_b = owned
         base_rows = base.join(owned_b.select("db_path"), "db_path", "left_anti")
         loaded = self._segments(load_segs).join(owned_b, ["db_path", "seg"], "left_semi")
         rows = base_rows.unionByName(loaded).filter(F.col(STATUS).isNull())
