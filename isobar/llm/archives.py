@@ -200,7 +200,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
             yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     lots = packages.select("path").mapInPandas(ranges, "path string, start long, lengths array<long>")
-    return lots.repartition(F.hash("path", "start")).mapInPandas(
+    # Rows that name a range are tiny; a fixed number of tasks shares the reading they stand for.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lots.repartition(tasks, "path", "start").mapInPandas(
         read, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
     )
 
