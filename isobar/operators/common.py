@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 
 def require(condition: bool, message: str) -> None:
     if not condition:
         raise ValueError(message)
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows over all shuffle partitions by ``columns``.
+
+    For few rows that are about to unfold into many: with a stated number of partitions
+    adaptive execution does not merge them for being small.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

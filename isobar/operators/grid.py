@@ -96,8 +96,7 @@ def convert_temperature(df: DataFrame, grid_units: DataFrame, metric: str = "tem
     convertible = convertible.filter(F.col("_code").isNotNull())
     t = F.col(metric)
     v = F.when(is_finite(t), t)
-    # One row per grid: broadcast is bounded by the number of grids.
-    joined = df.join(F.broadcast(convertible), group)
+    joined = df.join(convertible, group)
     return joined.withColumns(
         {f"value_{s.lower()}": units.convert(v, F.col("_code"), s) for s in units.SCALES}
     ).drop("_code")
@@ -107,7 +106,7 @@ def with_instant(df: DataFrame, time_col: str = "valid_time") -> DataFrame:
     """Add the UTC ``instant`` of each row's time label.
 
     Labels repeat across a grid's cells, so each distinct label is parsed once and
-    the instants are joined back (broadcast after a size check).
+    the instants are joined back.
     """
     labels = df.select(time_col).distinct().filter(F.col(time_col).isNotNull())
     labels = labels.withColumn("instant", times.parse_time_label(time_col))

@@ -1,20 +1,23 @@
 """Region footprints: boundary tables and exact point-in-polygon membership.
 
 Footprints are polygons in Web Mercator metres (ring 0 the shell, the rest holes).
-Membership is computed as a scanline: each distinct point row (its y) is joined to
-the polygon edges that span it, through a y-band equi-join so no task pairs all
-points with all edges. Crossings to the right of the point give the parity; the
+Membership is computed on scanlines: each distinct y is joined to the polygon edges
+that span it, through a y-band equi-join, and they are gathered in one row per y. A
+point then looks up its row. Crossings to the right of the point give the parity; the
 boundary counts as inside a shell and as outside a hole's interior.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isobar.functions import geo
+from isobar.operators.common import spread
 
 # Height of the y-bands used to pair point rows with polygon edges, in metres.
 BAND_METRES = 100_000.0
@@ -35,7 +38,7 @@ def boundary_vertices(shapes: DataFrame) -> DataFrame:
     """
     rings = distinct_polygons(shapes).select("shape", "polygon", F.posexplode("rings").alias("ring", "pts"))
     bad = ring_errors(shapes).select("shape", "polygon")
-    rings = rings.join(F.broadcast(bad), ["shape", "polygon"], "left_anti")
+    rings = rings.join(bad, ["shape", "polygon"], "left_anti")
     verts = rings.select("shape", "polygon", "ring", F.posexplode("pts").alias("vertex", "p"))
     return verts.select(
         "shape", "polygon", F.col("ring").cast("int"), F.col("vertex").cast("int"),
@@ -75,43 +78,63 @@ def _edge_bands(edges: DataFrame) -> DataFrame:
     )
 
 
-def points_in_shapes(points: DataFrame, keys: Sequence[str], edges: DataFrame) -> DataFrame:
-    """(keys..., shape) for every point inside a shape's footprint.
+def scanlines(ys: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each distinct ``y``, the polygons it meets and where their rings cross it.
 
-    ``points`` carries ``keys`` plus projected ``x`` and ``y``. A point is inside a
-    polygon if it is in or on the shell and not strictly inside one of its holes;
-    a shape's footprint is the union of its polygons.
+    One row per y: ``polygons`` holds (shape, rings), a ring its (hole, edges), and an
+    edge the stretch (a, b) that it covers on the line and whether it crosses the line.
     """
-    rows = points.select("y").distinct().withColumn("band", _band(F.col("y")))
-    eb = _edge_bands(edges)
-    spans = rows.join(eb, "band").filter((F.col("ymin") <= F.col("y")) & (F.col("y") <= F.col("ymax")))
-    horizontal = F.col("y1") == F.col("y2")
-    xc = F.col("x1") + (F.col("y") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
-    spans = spans.select(
-        "y", "shape", "polygon", "ring",
-        F.when(horizontal, F.least("x1", "x2")).otherwise(xc).alias("xa"),
-        F.when(horizontal, F.greatest("x1", "x2")).otherwise(xc).alias("xb"),
-        (~horizontal & ((F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y")))).alias("crossing"),
+    rows = ys.select("y").distinct().withColumn("band", _band(F.col("y")))
+    spans = rows.join(_edge_bands(edges), "band").filter((F.col("ymin") <= F.col("y")) & (F.col("y") <= F.col("ymax")))
+    flat = F.col("y1") == F.col("y2")
+    at = F.col("x1") + (F.col("y") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+    edge = F.struct(
+        F.when(flat, F.least("x1", "x2")).otherwise(at).alias("a"),
+        F.when(flat, F.greatest("x1", "x2")).otherwise(at).alias("b"),
+        (~flat & ((F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y")))).alias("crosses"),
     )
-    pairs = points.join(spans, "y")
-    per_ring = pairs.groupBy(*keys, "shape", "polygon", "ring").agg(
-        (F.sum(F.when(F.col("crossing") & (F.col("xa") > F.col("x")), 1).otherwise(0)) % 2 == 1).alias("odd"),
-        F.bool_or((F.col("xa") <= F.col("x")) & (F.col("x") <= F.col("xb"))).alias("on"),
-    )
-    per_poly = per_ring.groupBy(*keys, "shape", "polygon").agg(
-        F.bool_or((F.col("ring") == 0) & (F.col("odd") | F.col("on"))).alias("in_shell"),
-        F.bool_or((F.col("ring") > 0) & F.col("odd") & ~F.col("on")).alias("in_hole"),
-    )
-    inside = per_poly.filter(F.col("in_shell") & ~F.col("in_hole"))
-    return inside.select(*keys, "shape").distinct()
+    rings = spans.groupBy("y", "shape", "polygon", "ring").agg(F.collect_list(edge).alias("edges"))
+    ring = F.struct((F.col("ring") > 0).alias("hole"), "edges")
+    polygons = rings.groupBy("y", "shape", "polygon").agg(F.collect_list(ring).alias("rings"))
+    return polygons.groupBy("y").agg(F.collect_list(F.struct("shape", "rings")).alias("polygons"))
+
+
+def covering_shapes(points: DataFrame, edges: DataFrame) -> DataFrame:
+    """All ``points`` with the array ``shapes``: the names of the footprints that hold them.
+
+    Points carry projected ``x`` and ``y``. A point is inside a polygon if it is in or on
+    the shell and not strictly inside one of its holes; a shape's footprint is the union
+    of its polygons. Points meet one row for their y, never the edges one by one.
+    """
+    lines = scanlines(points, edges).withColumnRenamed("y", "_line")
+    x = F.col("x")
+
+    def odd(ring: Column) -> Column:
+        return F.size(F.filter(ring.edges, lambda e: e.crosses & (e.a > x))) % 2 == 1
+
+    def on(ring: Column) -> Column:
+        return F.exists(ring.edges, lambda e: (e.a <= x) & (x <= e.b))
+
+    def holds(polygon: Column) -> Column:
+        shell = F.exists(polygon.rings, lambda r: ~r.hole & (odd(r) | on(r)))
+        return shell & ~F.exists(polygon.rings, lambda r: r.hole & odd(r) & ~on(r))
+
+    names = F.array_distinct(F.transform(F.filter("polygons", holds), lambda p: p.shape))
+    found = points.join(lines, F.col("y") == F.col("_line"), "left")
+    return found.withColumn("shapes", F.coalesce(names, F.array().cast("array<string>"))).drop("_line", "polygons")
 
 
 def grid_cells(df: DataFrame, group: str = "grid_name") -> DataFrame:
-    """Every distinct latitude × distinct wrapped longitude of each grid, projected."""
-    lats = df.select(group, "latitude").filter(F.col("latitude").isNotNull()).distinct()
-    lons = df.select(group, geo.wrap_longitude("longitude").alias("longitude")).filter(F.col("longitude").isNotNull()).distinct()
-    cells = lats.join(lons, group)
-    cells = cells.filter(F.abs("latitude") < 90)
+    """Every distinct latitude × distinct wrapped longitude of each grid, projected.
+
+    A grid's longitudes travel as one array to each of its latitudes, which are spread
+    over all tasks before they unfold, so that one large grid is no single task.
+    """
+    lats = df.select(group, "latitude").filter(F.abs("latitude") < 90).distinct()
+    lons = df.select(group, geo.wrap_longitude("longitude").alias("longitude")).groupBy(group).agg(
+        F.collect_set("longitude").alias("_lons")
+    )
+    cells = spread(lats.join(lons, group), group, "latitude").withColumn("longitude", F.explode("_lons")).drop("_lons")
     return cells.withColumns({"x": geo.mercator_x("longitude"), "y": geo.mercator_y("latitude")})
 
 
@@ -119,33 +142,34 @@ FOOTPRINTS = ("us48", "europe", "land", "euro")
 EURO_BOX = geo.MAP_WINDOWS["euro"]
 
 
+def _in_footprint(name: str) -> Column:
+    def within(shape: str) -> Column:
+        return F.array_contains("shapes", shape)
+
+    if "+" in name:
+        return reduce(or_, [_in_footprint(part) for part in name.split("+")])
+    if name in ("us48", "europe", "lakes"):
+        return within(name)
+    if name == "land":
+        return within("land") & ~within("lakes")
+    if name == "euro":
+        south, north, west, east = (F.lit(v) for v in EURO_BOX)
+        x, y = F.col("x"), F.col("y")
+        box = x.between(geo.mercator_x(west), geo.mercator_x(east)) & y.between(geo.mercator_y(south), geo.mercator_y(north))
+        return within("europe") & box
+    raise ValueError(f"unknown footprint {name!r}")
+
+
 def footprint_cells(cells: DataFrame, shapes: DataFrame, keys: Sequence[str], footprints: Sequence[str] = FOOTPRINTS) -> DataFrame:
-    """(keys..., shape) for cells inside each named footprint.
+    """(keys..., shape) for cells inside each named footprint, all from one pass.
 
     us48 and europe are the union of their polygons; land is land without lakes
-    (a lake's boundary counts as lake); euro is europe within the euro window.
+    (a lake's boundary counts as lake); euro is europe within the euro window. Names
+    joined by "+" stand for the union of their footprints.
     """
-    edges = polygon_edges(shapes)
-    base = points_in_shapes(cells, keys, edges)
-    parts = []
-    for name in footprints:
-        if name in ("us48", "europe", "lakes"):
-            parts.append(base.filter(F.col("shape") == name))
-        elif name == "land":
-            land = base.filter(F.col("shape") == "land")
-            lakes = base.filter(F.col("shape") == "lakes").select(*keys)
-            parts.append(land.join(lakes, list(keys), "left_anti"))
-        elif name == "euro":
-            cols = list(dict.fromkeys([*keys, "latitude", "longitude"]))
-            eu = base.filter(F.col("shape") == "europe").join(cells.select(*cols), list(keys))
-            eu = eu.filter(geo.in_box("latitude", "longitude", EURO_BOX)).select(*keys, F.lit("euro").alias("shape"))
-            parts.append(eu)
-        else:
-            raise ValueError(f"unknown footprint {name!r}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = F.array_compact(F.array(*[F.when(_in_footprint(name), F.lit(name)) for name in footprints]))
+    covered = covering_shapes(cells, polygon_edges(shapes))
+    return covered.select(*keys, F.explode(names).alias("shape"))
 
 
 def polygon_areas(shapes: DataFrame) -> DataFrame:

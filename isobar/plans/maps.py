@@ -44,12 +44,8 @@ def region_mask(spark: SparkSession, root: str) -> DataFrame:
 def compose_footprints(spark: SparkSession, root: str) -> DataFrame:
     """Combined footprints as cell sets: us48+europe, land without lakes, and euro."""
     cells = shapes.grid_cells(read_map_grid(spark, root))
-    keys = [GRID, "latitude", "longitude"]
-    inside = shapes.footprint_cells(cells, read_shapes(spark, root), keys, ("us48", "europe", "land", "euro"))
-    union = inside.filter(F.col("shape").isin("us48", "europe")).select(*keys).distinct()
-    union = union.withColumn("footprint", F.lit("us48+europe"))
-    rest = inside.filter(F.col("shape").isin("land", "euro")).select(*keys, F.col("shape").alias("footprint"))
-    return union.unionByName(rest).select(GRID, "footprint", "latitude", "longitude")
+    found = shapes.footprint_cells(cells, read_shapes(spark, root), [GRID, "latitude", "longitude"], ("us48+europe", "land", "euro"))
+    return found.select(GRID, F.col("shape").alias("footprint"), "latitude", "longitude")
 
 
 def places_in_region(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
@@ -61,12 +57,8 @@ def places_in_region(spark: SparkSession, root: str, names: list[str] | None = N
         missing = sorted(set(names) - found)
         require(not missing, f"places not found: {missing}")
         places = places.filter(F.col("name").isin(*names))
-    edges = shapes.polygon_edges(read_shapes(spark, root))
-    inside = shapes.points_in_shapes(places.select("place_id", "shape", "x", "y").withColumnRenamed("shape", "_own"), ["place_id", "_own"], edges)
-    inside = inside.filter(F.col("shape") == F.col("_own")).select("place_id", F.lit(True).alias("inside"))
-    return places.join(inside, "place_id", "left").select(
-        "place_id", "shape", "name", "x", "y", F.coalesce("inside", F.lit(False)).alias("inside")
-    )
+    covered = shapes.covering_shapes(places, shapes.polygon_edges(read_shapes(spark, root)))
+    return covered.select("place_id", "shape", "name", "x", "y", F.expr("array_contains(shapes, shape)").alias("inside"))
 
 
 def masked_range(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +137,7 @@ def point_lookup(spark: SparkSession, root: str) -> DataFrame:
     probes = grid.with_instant(probes)
     geom = gr.lattice.join(gr.extent.select(GRID, "south", "north", "west"), GRID)
     geom = raster.raster_rows(geom).select(GRID, "nx", "dx", "west", "ys", "yn", "H")
-    p = probes.join(F.broadcast(geom), GRID, "left").join(gr.frames, [GRID, "instant"], "left")
+    p = probes.join(geom, GRID, "left").join(gr.frames, [GRID, "instant"], "left")
     col = F.floor((geo.wrap_longitude("longitude") - F.col("west")) / F.col("dx")).cast("int")
     r = F.floor((geo.mercator_y("latitude") - F.col("ys")) * F.col("H") / (F.col("yn") - F.col("ys"))).cast("int")
     p = p.withColumns({"x": col, "row": r})
@@ -155,7 +147,7 @@ def point_lookup(spark: SparkSession, root: str) -> DataFrame:
     p = p.join(rows, [GRID, "row"], "left")
     vals = gr.dense.select(GRID, "t", "y", "x", F.col("value").alias("_v"))
     p = p.join(vals, [GRID, "t", "y", "x"], "left")
-    p = p.join(F.broadcast(gr.units.select(GRID, "units")), GRID, "left")
+    p = p.join(gr.units.select(GRID, "units"), GRID, "left")
     value = F.when(F.col("_use"), F.col("_v"))
     text = F.format_string("%.1f", value.cast("double"))
     reading = F.when(value.isNull(), F.lit("No data")).when(

@@ -32,7 +32,7 @@ def test_hole_island_and_edge_points(spark):
     polys = spark.createDataFrame([("a", 0, [_ring(shell), _ring(hole)]), ("a", 1, [_ring(island)])], SHAPES)
     pts = [(i, float(x), float(y)) for i, (x, y) in enumerate((x, y) for x in range(-1, 12) for y in range(-1, 12))]
     df = spark.createDataFrame(pts, "id int, x double, y double")
-    got = {r.id for r in shapes.points_in_shapes(df, ["id"], shapes.polygon_edges(polys)).collect()}
+    got = {r.id for r in shapes.covering_shapes(df, shapes.polygon_edges(polys)).where("size(shapes) > 0").collect()}
     want = set()
     for i, x, y in pts:
         on_s, odd_s = _inside_ring(x, y, shell)
