@@ -21,8 +21,6 @@ from isobar.operators.common import spread
 
 # Height of the y-bands used to pair point rows with polygon edges, in metres.
 BAND_METRES = 100_000.0
-# Context parts smaller than this many square degrees are dropped from outlines.
-MIN_PART_AREA_DEG2 = 0.0125
 
 
 def distinct_polygons(shapes: DataFrame) -> DataFrame:

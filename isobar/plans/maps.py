@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isobar import session
 from isobar.functions import geo
-from isobar.operators import grid, raster, shapes
+from isobar.operators import grid, outlines, raster, shapes
 from isobar.operators.common import require
 from isobar.plans.grids import read_map_grid
 from isobar.sources import datasets
@@ -29,9 +29,17 @@ def boundary_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_boundaries(spark: SparkSession, root: str) -> DataFrame:
-    """Each footprint polygon's area, and whether it is large enough to keep as a part."""
+    """The outline parts that make up us48 and europe, and the land parts shown around us48."""
+    session.configure(spark)
+    states = datasets.read_table(spark, root, "state_outlines")
+    countries = datasets.read_table(spark, root, "country_outlines")
+    return outlines.region_outlines(states, countries)
+
+
+def footprint_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Each footprint polygon's area, and whether it is large enough to draw as context."""
     areas = shapes.polygon_areas(read_shapes(spark, root))
-    return areas.withColumn("kept", F.col("area_deg2") >= shapes.MIN_PART_AREA_DEG2)
+    return areas.withColumn("kept", F.col("area_deg2") >= outlines.MIN_PART_AREA_DEG2)
 
 
 def region_mask(spark: SparkSession, root: str) -> DataFrame:
@@ -88,14 +96,19 @@ def scale_bounds(spark: SparkSession, root: str, vmin: float | None = None, vmax
 
 
 class GridRaster:
-    """The usable grids of a map-grid table with their lattice, frames and dense values."""
+    """The usable grids of a map-grid table with their lattice, frames and dense values.
+
+    The checked rows and the lattices are computed once and checkpointed, since all
+    that follows reads them several times.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        session.shared_dir(spark)
         mg = read_map_grid(spark, root)
         ok = grid.validate_grid(mg).filter("ok").select(GRID)
-        usable = mg.join(ok, GRID, "left_semi")
-        self.rows = grid.with_instant(grid.clean_values(usable))
-        self.lattice = grid.grid_lattice(usable)
+        usable = grid.with_instant(grid.clean_values(mg.join(ok, GRID, "left_semi")))
+        self.rows = usable.select(GRID, "instant", "latitude", "longitude", "value").checkpoint()
+        self.lattice = grid.grid_lattice(self.rows).checkpoint()
         self.frames = raster.frame_times(self.rows)
         obs = self.rows.join(self.frames, [GRID, "instant"]).select(GRID, "t", "latitude", "longitude", "value")
         self.dense = raster.dense_grid(obs, self.lattice, self.frames)

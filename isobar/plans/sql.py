@@ -94,3 +94,42 @@ SELECT path, r.region, path AS source_uri,
 FROM lake_objects, (VALUES ('us48'), ('europe')) r(region)
 WHERE regexp_matches(path, '^(.*?/param=[^/]*)(/.*)$')
 """
+
+# Rows inside the map windows with area, wrapped longitude, valid time and cycle; one
+# value per cell and member of each cycle: the greatest finite one of the last source.
+_MEMBER_VALUES = """
+WITH wrapped AS (
+  SELECT *, CASE WHEN longitude >= 180 THEN longitude - 360 ELSE longitude END AS lon,
+         coalesce(dataTime, 0) AS clock, coalesce(validityTime, 0) AS vclock
+  FROM hourly_points
+), placed AS (
+  SELECT CASE WHEN region IN ('us48', 'europe') THEN region
+              WHEN latitude BETWEEN 24 AND 50 AND lon BETWEEN -125 AND -66 THEN 'us48' ELSE 'europe' END AS region,
+         make_timestamp(validityDate // 10000, validityDate // 100 % 100, validityDate % 100, vclock // 100, vclock % 100, 0) AS valid_time,
+         make_timestamp(dataDate // 10000, dataDate // 100 % 100, dataDate % 100, clock // 100, clock % 100, 0) AS cycle,
+         latitude, lon AS longitude, perturbationNumber, source_uri, CASE WHEN isfinite(value) THEN value END AS value
+  FROM wrapped
+  WHERE (latitude BETWEEN 24 AND 50 AND lon BETWEEN -125 AND -66) OR (latitude BETWEEN 34 AND 72 AND lon BETWEEN -25 AND 60)
+), aged AS (
+  SELECT *, dense_rank() OVER (PARTITION BY region, valid_time ORDER BY cycle DESC) AS age,
+         rank() OVER (PARTITION BY region, valid_time, cycle, latitude, longitude, perturbationNumber ORDER BY source_uri DESC) AS source_rank
+  FROM placed
+), member_values AS (
+  SELECT region, valid_time, cycle, age, latitude, longitude, perturbationNumber, max(value) AS value
+  FROM aged WHERE source_rank = 1 GROUP BY ALL HAVING max(value) IS NOT NULL
+)
+"""
+
+ENSEMBLE_SUMMARY = _MEMBER_VALUES + """
+SELECT region, valid_time, latitude, longitude, count(*) AS members, avg(value) AS mean, stddev_samp(value) AS spread,
+       min(value) AS low, max(value) AS high, quantile_cont(value, 0.1) AS p10, median(value) AS median, quantile_cont(value, 0.9) AS p90
+FROM member_values WHERE age = 1 GROUP BY region, valid_time, latitude, longitude
+"""
+
+FORECAST_REVISION = _MEMBER_VALUES + """
+, means AS (
+  SELECT region, valid_time, latitude, longitude, cycle, age, avg(value) AS value FROM member_values WHERE age <= 2 GROUP BY ALL
+)
+SELECT n.region, n.valid_time, n.latitude, n.longitude, n.cycle, o.cycle AS previous_cycle, n.value, o.value AS previous, n.value - o.value AS change
+FROM means n JOIN means o USING (region, valid_time, latitude, longitude) WHERE n.age = 1 AND o.age = 2
+"""

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from isobar.plans import forecast, grids, objects, sql
+from isobar.plans import ensembles, forecast, grids, objects, sql
 
 TABLES = ["hourly_points", "seasonal_points", "map_grid", "lake_objects"]
 
@@ -21,6 +21,8 @@ CASES = {
     "dataset_scan": (objects.dataset_scan, sql.HOURLY_SCAN),
     "infer_units": (grids.infer_units, sql.GRID_UNITS),
     "lineage": (objects.lineage, sql.LINEAGE),
+    "ensemble_summary": (ensembles.ensemble_summary, sql.ENSEMBLE_SUMMARY),
+    "forecast_revision": (ensembles.forecast_revision, sql.FORECAST_REVISION),
 }
 
 
