@@ -1,7 +1,7 @@
 """Incremental, idempotent loading of lake objects into forecast tables, and table upkeep.
 
 ``load_objects`` is the loader: candidates under the dataset prefix are hashed,
-anti-joined to the ledger before any decoding, decoded on the executors with the
+compared with the ledger before any decoding, decoded on the executors with the
 region box pushed into the decoder, written once as a segment of the table, and
 published together with their ledger entries in one version commit. A rerun sees
 the ledger and loads nothing twice; a stopped run leaves only unreferenced files.
@@ -34,18 +34,25 @@ class LoadResult:
     table: DataFrame
 
 
-def _forecast_rows(points: DataFrame, dataset: Dataset, region: str) -> DataFrame:
-    """Decoded points in the stored layout, stamped with region and lineage."""
-    clock = {"dataTime": F.col("dataTime"), "validityTime": F.col("validityTime")}
-    if dataset.has_lead_month:
-        clock = {"dataTime": F.lit(None).cast("int"), "validityTime": F.lit(None).cast("int")}
-    return points.select(
+def _segment_rows(decoded: DataFrame, dataset: Dataset, region: str) -> DataFrame:
+    """All decoder output in the stored layout: points, and a marked row per object.
+
+    Points have no status. An object's own row says that it was loaded, or why not.
+    """
+    point = F.col("kind") == decode.POINT
+
+    def of_hourly(name: str) -> Column:
+        return (F.lit(None) if dataset.has_lead_month else F.col(name)).cast("int").alias(name)
+
+    refused = F.concat(F.lit(f"{REJECTED}: "), F.coalesce("refusal", "reason"))
+    return decoded.select(
         "dataDate", "validityDate",
         (F.col("fcmonth") if dataset.has_lead_month else F.lit(None)).cast("int").alias("fcmonth"),
         "stepRange", "message", "latitude", "longitude", "value", "units", "perturbationNumber",
         F.lit(region).alias("region"), F.col("path").alias("source_uri"), "db_path",
-        clock["dataTime"].alias("dataTime"), clock["validityTime"].alias("validityTime"),
-        F.lit(None).cast("string").alias(STATUS), F.lit(None).cast("string").alias(CHECKSUM),
+        of_hourly("dataTime"), of_hourly("validityTime"),
+        F.when(F.col("kind") == decode.OBJECT, F.lit(LOADED)).when(~point, refused).alias(STATUS),
+        F.when(~point, F.col("checksum")).alias(CHECKSUM),
     )
 
 
@@ -57,41 +64,36 @@ def open_store(spark: SparkSession, table_root: str) -> ForecastStore:
     return store
 
 
+def decoded_rows(objects: DataFrame, ledger: DataFrame, dataset: Dataset, region: str) -> DataFrame:
+    """Stored rows of all objects that the ledger lacks or holds with another checksum.
+
+    Objects are read, hashed, compared with the ledger and decoded in one pass.
+    Refused ones go to the decoder without their bytes, to get their marked row there.
+    """
+    known = ledger.select("db_path", F.col("checksum").alias("_known"))
+    todo = lake.candidates(objects, dataset, region).join(known, "db_path", "left")
+    todo = todo.filter(F.col("_known").isNull() | (F.col("_known") != F.col("checksum")))
+    _, complete = lake.grib_markers()
+    refusal = F.when(~complete, F.lit("incomplete object"))
+    carry = ["db_path", "checksum", "refusal"]
+    if dataset.has_lead_month:
+        todo = todo.withColumn("fcmonth", keys.fcmonth_of("key"))
+        refusal = F.when(F.col("fcmonth").isNull(), F.lit("key has no fcmonth segment")).otherwise(refusal)
+        carry.append("fcmonth")
+    todo = todo.withColumn("refusal", refusal)
+    todo = todo.withColumn("content", F.when(F.col("refusal").isNull(), F.col("content")))
+    decoded = decode.decode_objects(todo, box=geo.load_region_box(region), carry=carry, markers=True)
+    return _segment_rows(decoded, dataset, region)
+
+
 def load_objects(store: ForecastStore, objects: DataFrame, dataset: Dataset, region: str) -> LoadResult:
     """Load new or changed objects of ``dataset`` for ``region`` into ``store``.
 
     Objects that are incomplete, fail to decode or (seasonal) lack an fcmonth key
     segment are quarantined with the reason instead of loaded.
     """
-    box = geo.load_region_box(region)
-    cand = lake.candidates(objects, dataset, region)
-    changed = lake.changed_objects(objects, store.ledger(), dataset, region).select("path")
-    # Change detection is a broadcast-sized metadata join; content stays where it was read.
-    todo = cand.join(changed, "path", "left_semi")
-    if dataset.has_lead_month:
-        todo = todo.withColumn("fcmonth", keys.fcmonth_of("key"))
-    header, complete = lake.grib_markers()
-    todo = todo.withColumn("_complete", complete)
-    carry = ["db_path", "checksum"] + (["fcmonth"] if dataset.has_lead_month else [])
-    no_month = F.col("fcmonth").isNull() if dataset.has_lead_month else F.lit(False)
-    decodable = todo.filter(F.col("_complete") & ~no_month)
-    refused = todo.filter(~F.col("_complete") | no_month).select(
-        "path", "db_path", "checksum",
-        F.when(no_month, F.lit("key has no fcmonth segment")).otherwise(F.lit("incomplete object")).alias("reason"),
-    )
-    decoded = decode.decode_objects(decodable, box=box, carry=carry, markers=True)
-    rows = _forecast_rows(decode.points(decoded), dataset, region)
-    marks = decoded.filter(F.col("kind") != decode.POINT).select(
-        F.col("path").alias("source_uri"), "db_path",
-        F.when(F.col("kind") == decode.OBJECT, F.lit(LOADED)).otherwise(F.concat(F.lit(f"{REJECTED}: "), F.col("reason"))).alias(STATUS),
-        F.col("checksum").alias(CHECKSUM),
-    )
-    refused_marks = refused.select(
-        F.col("path").alias("source_uri"), "db_path",
-        F.concat(F.lit(f"{REJECTED}: "), F.col("reason")).alias(STATUS), F.col("checksum").alias(CHECKSUM),
-    )
     seg = store.new_segment_id()
-    store.write_segment(rows.unionByName(marks, allowMissingColumns=True).unionByName(refused_marks, allowMissingColumns=True), seg)
+    store.write_segment(decoded_rows(objects, store.ledger(), dataset, region), seg)
     written = store.markers(seg).cache()
     loaded = written.filter(F.col(STATUS) == LOADED).select("db_path", F.col(CHECKSUM).alias("checksum"))
     n = loaded.count()
@@ -199,13 +201,15 @@ def replace_objects(store: ForecastStore, rows: DataFrame, checksums: DataFrame)
 # Jobs over a folder of tables ---------------------------------------------
 
 def seed_store(spark: SparkSession, root: str, dataset: Dataset, purpose: str) -> ForecastStore:
-    """A working copy of a stored dataset table and its ledger entries under the shared folder."""
+    """A table under the shared folder that starts from a stored one and its ledger entries.
+
+    The stored files are read where they are, never copied or changed.
+    """
     session.configure(spark)
     store = ForecastStore(spark, session.new_work_dir(spark, purpose))
-    rows = datasets.read_forecast_table(spark, root, dataset.table)
     ledger = datasets.read_table(spark, root, "object_ledger", datasets.LEDGER_SCHEMA)
     ledger = ledger.filter(keys.under_prefix(keys.object_key("db_path"), dataset.prefix))
-    store.create(rows, ledger)
+    store.create(ledger=ledger, files=f"{root.rstrip('/')}/{dataset.table}.parquet")
     return store
 
 

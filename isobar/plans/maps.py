@@ -143,14 +143,14 @@ def classify_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """The map value and a reading under each probe point at its grid and time."""
+    """The map value and a reading under each probe point of a usable grid at its time."""
     session.configure(spark)
     gr = GridRaster(spark, root)
     probes = datasets.read_table(spark, root, "probe_points")
     probes = grid.with_instant(probes)
     geom = gr.lattice.join(gr.extent.select(GRID, "south", "north", "west"), GRID)
     geom = raster.raster_rows(geom).select(GRID, "nx", "dx", "west", "ys", "yn", "H")
-    p = probes.join(geom, GRID, "left").join(gr.frames, [GRID, "instant"], "left")
+    p = probes.join(geom, GRID).join(gr.frames, [GRID, "instant"], "left")
     col = F.floor((geo.wrap_longitude("longitude") - F.col("west")) / F.col("dx")).cast("int")
     r = F.floor((geo.mercator_y("latitude") - F.col("ys")) * F.col("H") / (F.col("yn") - F.col("ys"))).cast("int")
     p = p.withColumns({"x": col, "row": r})

@@ -8,7 +8,8 @@ object has no rows at all. The table therefore keeps:
 * ``ledger/v=<n>/`` - the load ledger of version n: (db_path, checksum, seg),
   where ``seg`` names the load segment holding the object's current rows (null
   when they live in a base segment);
-* ``_versions/<n>.json`` - the version record: its base segments and ledger.
+* ``_versions/<n>.json`` - the version record: its base segments and ledger. A base
+  segment may also be the path of Parquet files that the table started from.
 
 A reader takes the newest version record and sees base rows of objects no load
 owns plus, for each owned object, the rows of its own segment. Writers put new
@@ -116,11 +117,18 @@ class ForecastStore:
 
     # Reading ----------------------------------------------------------------
     def _segments(self, segs: list[str]) -> DataFrame:
-        if not segs:
-            return self.spark.createDataFrame([], STORE_SCHEMA).withColumn("seg", F.lit(None).cast("string"))
-        paths = [f"{self.data_dir}/seg={s}" for s in segs]
-        df = self.spark.read.schema(STORE_SCHEMA).option("basePath", self.data_dir).parquet(*paths)
-        return df
+        """Rows of segments by id, and of adopted Parquet files by path (no ``seg`` there)."""
+        rows = self.spark.createDataFrame([], STORE_SCHEMA).withColumn("seg", F.lit(None).cast("string"))
+        own = [f"{self.data_dir}/seg={s}" for s in segs if "/" not in s]
+        adopted = [s for s in segs if "/" in s]
+        reader = self.spark.read.schema(STORE_SCHEMA)
+        if own:
+            # Ids of digits alone would otherwise be read as numbers.
+            rows = reader.option("basePath", self.data_dir).parquet(*own).withColumn("seg", F.col("seg").cast("string"))
+        if adopted:
+            files = self.spark.read.schema(STORE_SCHEMA).parquet(*adopted).withColumn("seg", F.lit(None).cast("string"))
+            rows = rows.unionByName(files) if own else files
+        return rows
 
     def ledger_with_segments(self, version: Version | None = None) -> DataFrame:
         v = version or self.current()
@@ -186,15 +194,18 @@ class ForecastStore:
         self._fs.publish_text(self._version_path(n), json.dumps(rec))
         return Version(number=n, base=base, ledger=ledger_path, columns=rec["columns"])
 
-    def create(self, rows: DataFrame | None = None, ledger: DataFrame | None = None, columns: list[str] | None = None) -> Version:
-        """Create the table from initial rows and ledger entries (rows live in base)."""
+    def create(self, rows: DataFrame | None = None, ledger: DataFrame | None = None, columns: list[str] | None = None, files: str | None = None) -> Version:
+        """Create the table from initial rows and ledger entries (rows live in base).
+
+        ``files`` names existing Parquet files to start from instead; they stay where they are.
+        """
         if self.exists():
             raise ValueError(f"a table already exists at {self.root}")
-        base = []
+        base = [files] if files else []
         if rows is not None:
             seg = self.new_segment_id()
             self.write_segment(rows, seg)
-            base = [seg]
+            base.append(seg)
         led = (ledger if ledger is not None else self.spark.createDataFrame([], "db_path string, checksum string"))
         led = led.select("db_path", "checksum", F.lit(None).cast("string").alias("seg"))
         return self.commit(base, led, columns=columns)

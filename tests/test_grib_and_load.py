@@ -107,6 +107,27 @@ def test_load_is_idempotent_and_replaces_whole_objects(spark, tmp_path_factory):
     assert list(ledger.values()) == [hashlib.sha256(encode(v2)).hexdigest()]
 
 
+def test_load_decodes_once_and_shuffles_no_content(spark):
+    lake = _lake(spark, [("s3://b/" + KEY, encode([5.0] * 12))])
+    ledger = spark.createDataFrame([("s3://b/other", "0")], datasets.LEDGER_SCHEMA)
+    rows = load.decoded_rows(lake, F.broadcast(ledger), datasets.HOURLY, "us48")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "hashpartitioning" not in plan
+    assert rows.where("_status IS NULL").count() == 8 and rows.where("_status = 'loaded'").count() == 1
+
+
+def test_table_starts_from_files_without_copying(spark, tmp_path_factory):
+    files = str(tmp_path_factory.mktemp("files") / "rows.parquet")
+    datasets.to_forecast_schema(spark.range(3).selectExpr("int(id) AS dataDate")).write.parquet(files)
+    store = ForecastStore(spark, str(tmp_path_factory.mktemp("adopted")))
+    store.create(files=files)
+    assert store._fs.list_names(store.data_dir) == []
+    store.append(spark.createDataFrame([(7,)], "dataDate int"))
+    load.delete_where(store, "dataDate = 1")
+    assert sorted(r.dataDate for r in store.table().collect()) == [0, 2, 7]
+    assert spark.read.parquet(files).count() == 3
+
+
 def test_delete_and_update_rewrite(spark, tmp_path_factory):
     store = ForecastStore(spark, str(tmp_path_factory.mktemp("rw")))
     rows = spark.createDataFrame(
