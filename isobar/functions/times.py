@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 PROVIDER_TIME_ZONE = "America/New_York"
 
 # Accepted time labels: date with '-' or '/', 'T' or a space, HH:MM[:SS], then
-# nothing (UTC), 'Z', or an offset +HH:MM / -HH:MM.
+# nothing (UTC), 'Z', or an offset +HH:MM / -HH:MM of at most 18 hours.
 TIME_LABEL_PATTERN = (
-    r"^(\d{4})([-/])(\d{2})\2(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?(Z|[+-]\d{2}:\d{2})?$"
+    r"\A[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-5][0-9])?(Z|[+-](0[0-9]|1[0-8]):[0-5][0-9])?\z"
 )
 
 
@@ -53,28 +53,28 @@ def forecast_instant(date: Column | str, clock: Column | str | None = None) -> C
 
 
 def parse_time_label(label: Column | str) -> Column:
-    """Mixed-format labels to UTC instants; a missing offset means UTC, junk gives null."""
-    s = _col(label)
-    m = s.rlike(TIME_LABEL_PATTERN)
+    """Mixed-format labels to UTC instants; a missing offset means UTC, junk gives null.
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(s, TIME_LABEL_PATTERN, i)
+    One match checks the whole label, so its parts are then read by position. That is
+    cheap enough to run on every row.
+    """
+    s = _col(label)
 
-    seconds = F.when(g(7) == "", F.lit("00")).otherwise(g(7))
-    local = F.try_to_timestamp(
-        F.concat_ws("", g(1), F.lit("-"), g(3), F.lit("-"), g(4), F.lit(" "), g(5), F.lit(":"),
-                    g(6), F.lit(":"), seconds),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
+    def digits(start: Column | int) -> Column:
+        return s.substr(F.lit(start) if isinstance(start, int) else start, F.lit(2)).try_cast("int")
+
+    has_seconds = s.substr(17, 1) == ":"
+    zone_at = F.when(has_seconds, F.lit(20)).otherwise(F.lit(17))
+    sign = s.substr(zone_at, F.lit(1))
+    offset_minutes = F.when(
+        sign.isin("+", "-"),
+        F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1)) * (digits(zone_at + 1) * 60 + digits(zone_at + 4)),
+    ).otherwise(F.lit(0))
+    local = F.try_make_timestamp(
+        years=s.substr(1, 4).try_cast("int"), months=digits(6), days=digits(9), hours=digits(12), mins=digits(15),
+        secs=F.when(has_seconds, digits(18)).otherwise(F.lit(0)), timezone=F.lit("UTC"),
     )
-    zone = g(8)
-    has_offset = (zone != "") & (zone != "Z")
-    off_h = F.substring(zone, 2, 2).cast("int")
-    off_m = F.substring(zone, 5, 2).cast("int")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_s = F.when(has_offset, sign * (off_h * 3600 + off_m * 60)).otherwise(F.lit(0))
-    valid_offset = ~has_offset | ((off_h <= 18) & (off_m < 60))
-    instant = F.timestamp_seconds(F.unix_seconds(local) - offset_s)
-    return F.when(m & valid_offset & local.isNotNull(), instant)
+    return F.when(s.rlike(TIME_LABEL_PATTERN), F.timestamp_seconds(F.unix_seconds(local) - offset_minutes * 60))
 
 
 def clock_text(ts: Column | str) -> Column:

@@ -103,31 +103,35 @@ def convert_temperature(df: DataFrame, grid_units: DataFrame, metric: str = "tem
 
 
 def with_instant(df: DataFrame, time_col: str = "valid_time") -> DataFrame:
-    """Add the UTC ``instant`` of each row's time label.
-
-    Labels repeat across a grid's cells, so each distinct label is parsed once and
-    the instants are joined back.
-    """
-    labels = df.select(time_col).distinct().filter(F.col(time_col).isNotNull())
-    labels = labels.withColumn("instant", times.parse_time_label(time_col))
-    return df.join(labels, time_col, "left")
+    """Add the UTC ``instant`` of each row's time label."""
+    return df.withColumn("instant", times.parse_time_label(time_col))
 
 
 def validate_grid(df: DataFrame, metric: str = "temperature", group: str = GRID) -> DataFrame:
-    """Per grid: how many rows break each input rule, and whether the grid is usable."""
+    """Per grid: how many rows break each input rule, and whether the grid is usable.
+
+    Rows are counted per cell first, which finds repeated cells and spreads a large grid.
+    """
     lat, lon, t = F.col("latitude"), F.col("longitude"), F.col(metric)
-    x = with_instant(df).withColumn("_w", geo.wrap_longitude("longitude"))
     finite_t = is_finite(t)
-    per_grid = x.groupBy(group).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("instant").isNull()).alias("bad_time"),
-        F.count_if(~is_finite(lat) | (F.abs(lat) > geo.MERCATOR_LAT_LIMIT)).alias("bad_lat"),
+    cells = with_instant(df).withColumn("_w", geo.wrap_longitude("longitude")).groupBy(group, "instant", "latitude", "_w").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(~is_finite(lon) | (lon < -180.0) | (lon >= 360.0)).alias("bad_lon"),
         F.count_if(finite_t).alias("finite"),
         F.count_if(finite_t & (F.abs(t) > FLOAT32_MAX)).alias("overflow"),
     )
-    dups = duplicate_cells(df, group).groupBy(group).agg(F.count(F.lit(1)).alias("duplicates"))
-    out = per_grid.join(dups, group, "left").withColumn("duplicates", F.coalesce("duplicates", F.lit(0)).cast("long"))
+    located = F.col("instant").isNotNull() & lat.isNotNull() & F.col("_w").isNotNull()
+
+    def rows_where(broken: Column) -> Column:
+        return F.sum(F.when(broken, F.col("n")).otherwise(F.lit(0)))
+
+    out = cells.groupBy(group).agg(
+        F.sum("n").alias("rows"),
+        rows_where(F.col("instant").isNull()).alias("bad_time"),
+        rows_where(~is_finite(lat) | (F.abs(lat) > geo.MERCATOR_LAT_LIMIT)).alias("bad_lat"),
+        *[F.sum(c).alias(c) for c in ("bad_lon", "finite", "overflow")],
+        F.count_if(located & (F.col("n") > 1)).alias("duplicates"),
+    )
     ok = (
         (F.col("rows") > 0) & (F.col("finite") > 0) & (F.col("bad_time") == 0) & (F.col("bad_lat") == 0)
         & (F.col("bad_lon") == 0) & (F.col("overflow") == 0) & (F.col("duplicates") == 0)
