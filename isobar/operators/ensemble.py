@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isobar import session
 from isobar.functions import geo, times
 from isobar.operators import selection, shapes
 from isobar.operators.common import require
@@ -36,10 +37,11 @@ def newest_runs(rows: DataFrame, count: int = 1) -> DataFrame:
     distinct cycles, never on grid points. Several units among the chosen are an error.
     """
     label = F.trim("units")
-    runs = rows.groupBy(*FRAME, "run").agg(F.collect_set(F.when(label != "", label)).alias("labels")).checkpoint()
+    runs = rows.groupBy(*FRAME, "run").agg(F.collect_set(F.when(label != "", label)).alias("labels"))
     newest = F.slice(F.sort_array(F.collect_list(F.struct("run", "labels")), asc=False), 1, count)
     chosen = runs.groupBy(*FRAME).agg(newest.alias("_runs")).filter(F.size("_runs") == count)
-    chosen = chosen.select(*FRAME, F.posexplode("_runs").alias("age", "_run"))
+    # Saved, the few chosen cycles have a known size, so that the join can broadcast them.
+    chosen = session.save(chosen.select(*FRAME, F.posexplode("_runs").alias("age", "_run")), "newest-runs")
     labels = chosen.agg(F.array_distinct(F.flatten(F.collect_set("_run.labels"))).alias("labels")).first()["labels"]
     require(len(labels) <= 1, f"forecast rows carry several units: {sorted(labels)}")
     return rows.join(chosen.select(*FRAME, F.col("_run.run").alias("run"), "age"), [*FRAME, "run"])

@@ -2,8 +2,8 @@
 
 The selection runs on the small catalog of distinct forecast messages, never on
 grid points: the catalog is ranked with aggregations (no unpartitioned windows),
-and only the chosen keys are joined back to the point rows, as a broadcast when
-the key table is proven small.
+and only the chosen keys are joined back to the point rows. They are saved first,
+so the planner knows their size: small ones are broadcast, and points stay in place.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isobar import session
 from isobar.functions import geo, times
 from isobar.operators.common import require
 
@@ -139,12 +140,12 @@ def best_forecast(rows: DataFrame, chosen: DataFrame, axes: TimeAxes | None = No
     """Rows whose (region, cycle, valid, member) equals a chosen key, nulls equal.
 
     Clocks are compared as read (null = midnight) but returned as stored. The key
-    table has one row per area and valid time; it is broadcast after a size check.
+    table has one row per area and valid time, and is saved before the join.
     """
     axes = axes or axes_for(rows)
     keys = ["region", *axes.cycle, *axes.valid, "perturbationNumber"]
     probe = rows.withColumns({f"_k_{c}": times.clock_or_midnight(c) if c in axes.clocks else F.col(c) for c in keys})
-    small = chosen.select(*[F.col(c).alias(f"_c_{c}") for c in keys], "latest")
+    small = session.save(chosen.select(*[F.col(c).alias(f"_c_{c}") for c in keys], "latest"), "chosen-forecasts")
     cond = [probe[f"_k_{c}"].eqNullSafe(small[f"_c_{c}"]) for c in keys]
     joined = probe.join(small, cond, "inner")
     return joined.drop(*[f"_k_{c}" for c in keys], *[f"_c_{c}" for c in keys])

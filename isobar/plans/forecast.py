@@ -1,7 +1,7 @@
 """Jobs over the stored forecast tables: selection views and time stamping.
 
 Each job takes a session and the folder holding the tables (``<root>/<table>.parquet``)
-and returns a lazy DataFrame.
+and returns a DataFrame; only the choice of forecasts is computed at once.
 """
 
 from __future__ import annotations

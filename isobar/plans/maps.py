@@ -98,17 +98,16 @@ def scale_bounds(spark: SparkSession, root: str, vmin: float | None = None, vmax
 class GridRaster:
     """The usable grids of a map-grid table with their lattice, frames and dense values.
 
-    The checked rows and the lattices are computed once and checkpointed, since all
-    that follows reads them several times.
+    The checked rows and the lattices are computed once and saved, since all that
+    follows reads them several times.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        session.shared_dir(spark)
         mg = read_map_grid(spark, root)
-        ok = grid.validate_grid(mg).filter("ok").select(GRID)
+        ok = session.save(grid.validate_grid(mg).filter("ok").select(GRID), "usable-grids")
         usable = grid.with_instant(grid.clean_values(mg.join(ok, GRID, "left_semi")))
-        self.rows = usable.select(GRID, "instant", "latitude", "longitude", "value").checkpoint()
-        self.lattice = grid.grid_lattice(self.rows).checkpoint()
+        self.rows = session.save(usable.select(GRID, "instant", "latitude", "longitude", "value"), "grid-rows")
+        self.lattice = session.save(grid.grid_lattice(self.rows), "lattice")
         self.frames = raster.frame_times(self.rows)
         obs = self.rows.join(self.frames, [GRID, "instant"]).select(GRID, "t", "latitude", "longitude", "value")
         self.dense = raster.dense_grid(obs, self.lattice, self.frames)

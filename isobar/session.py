@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on; applied only where the session leaves them unset.
 SESSION_DEFAULTS = {
@@ -75,3 +75,14 @@ def ship_by_value(*modules) -> None:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/isobar-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def save(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a new folder in the cluster's shared storage and read it back.
+
+    The result no longer depends on the plan that made it, so it is computed once
+    and a lost executor costs only the tasks that read the files.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
