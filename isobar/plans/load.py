@@ -238,12 +238,7 @@ def load_one_object(
     ds = datasets.dataset(dataset)
     objects = _lake(spark, root)
     if key is None:
-        scan = lake.object_scan(objects, ds.prefix)
-        _, complete = lake.grib_markers()
-        pick = scan.filter(complete).join(objects.select("path", "modification_time"), "path")
-        first = pick.orderBy(F.col("modification_time").desc(), F.col("path")).select("key").first()
-        require(first is not None, f"no complete object under {ds.prefix}")
-        key = first[0]
+        key = lake.newest_complete_key(objects, ds.prefix)
     store = seed_store(spark, root, ds, "one-load")
     return load_key(store, objects, ds.name, key, region).table
 

@@ -103,23 +103,29 @@ def _sections(buf: bytes, off: int, total: int) -> list[tuple[int, int, int]]:
     return secs
 
 
-def _grid(buf: bytes, s: int, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _grid_points(buf: bytes, s: int, length: int) -> int:
+    """The number of points of a regular grid; other grids are refused."""
     template = _u(buf, s + 12, 2)
     if template != 0:
         raise GribError(f"grid template 3.{template} is not supported (regular lat/lon only)")
     if length < 72:
         raise GribError("grid section too short")
+    if buf[s + 71] & 0x10:
+        raise GribError("boustrophedonic scanning is not supported")
     npts = _u(buf, s + 6, 4)
+    if _u(buf, s + 30, 4) * _u(buf, s + 34, 4) != npts:
+        raise GribError("grid size does not match the number of points")
+    return npts
+
+
+def _coordinates(buf: bytes, s: int) -> tuple[np.ndarray, np.ndarray]:
+    """Latitude and longitude of every point of a regular grid, in scanning order."""
     ni, nj = _u(buf, s + 30, 4), _u(buf, s + 34, 4)
     basic, sub = _u(buf, s + 38, 4), _u(buf, s + 42, 4)
     unit = 1e-6 if basic in (0, 0xFFFFFFFF) or sub in (0, 0xFFFFFFFF) else basic / sub
     la1, lo1 = _s(buf, s + 46, 4), _s(buf, s + 50, 4)
     di, dj = _u(buf, s + 63, 4), _u(buf, s + 67, 4)
     scan = buf[s + 71]
-    if scan & 0x10:
-        raise GribError("boustrophedonic scanning is not supported")
-    if ni * nj != npts:
-        raise GribError("grid size does not match the number of points")
     i = np.arange(ni, dtype=np.int64)
     j = np.arange(nj, dtype=np.int64)
     lon_i = lo1 + (-1 if scan & 0x80 else 1) * i * di
@@ -131,8 +137,8 @@ def _grid(buf: bytes, s: int, length: int) -> tuple[np.ndarray, np.ndarray, int]
         lats = np.repeat(lat_j, ni)
         lons = np.tile(lon_i, nj)
     if unit == 1e-6:
-        return lats / 1e6, lons / 1e6, npts
-    return lats * unit, lons * unit, npts
+        return lats / 1e6, lons / 1e6
+    return lats * unit, lons * unit
 
 
 def _unpack(data: bytes, count: int, nbits: int) -> np.ndarray:
@@ -206,7 +212,7 @@ def _messages(buf: bytes, max_messages: int | None) -> Iterator[Message]:
         ref_value = struct.unpack(">f", buf[s5 + 11 : s5 + 15])[0]
         e, d, nbits = _s(buf, s5 + 15, 2), _s(buf, s5 + 17, 2), buf[s5 + 19]
         s3, l3 = secs[3]
-        npts = _grid(buf, s3, l3)[2]
+        npts = _grid_points(buf, s3, l3)
         if 6 in secs:
             s6, l6 = secs[6]
             indicator = buf[s6 + 5]
@@ -240,15 +246,15 @@ def _messages(buf: bytes, max_messages: int | None) -> Iterator[Message]:
         valid = ref + dt.timedelta(hours=hours)
         plans.append(
             (index, ref, valid, str(step), member, short, units, LEVEL_TYPES.get(ltype, str(ltype)), level,
-             (s3, l3), use, count, nbits, (s7 + 5, s7 + l7), ref_value, e, d)
+             s3, npts, use, count, nbits, (s7 + 5, s7 + l7), ref_value, e, d)
         )
     if not plans:
         raise GribError("no GRIB messages")
-    for (index, ref, valid, step, member, short, units, ltype, level, grid, use, count, nbits,
+    for (index, ref, valid, step, member, short, units, ltype, level, grid, npts, use, count, nbits,
          data, ref_value, e, d) in plans:
         if max_messages is not None and index >= max_messages:
             break
-        lats, lons, npts = _grid(buf, *grid)
+        lats, lons = _coordinates(buf, grid)
         present = None if use is None else _present(use, npts)
         packed = _unpack(bytes(buf[data[0] : data[1]]), count, nbits)
         vals = (ref_value + packed * (2.0 ** e)) / (10.0 ** d)
