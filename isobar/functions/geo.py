@@ -83,7 +83,9 @@ def mercator_x(lon: Column | str) -> Column:
 
 
 def mercator_y(lat: Column | str) -> Column:
-    return F.lit(EARTH_RADIUS) * F.asinh(F.tan(F.radians(_col(lat))))
+    """Mercator y, exactly opposite for opposite latitudes (``asinh`` alone is not, below zero)."""
+    slope = F.tan(F.radians(_col(lat)))
+    return F.lit(EARTH_RADIUS) * F.signum(slope) * F.asinh(F.abs(slope))
 
 
 def clamped_mercator_y(lat: Column | str) -> Column:
