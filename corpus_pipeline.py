@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm import jaccard, lines, mixture, packing, toxicity
-from isobar.llm.tables import column, save
+from isobar.llm.tables import column
+from isobar.session import save
 
 
 def _carried(docs: DataFrame) -> DataFrame:

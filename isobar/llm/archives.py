@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import session
-from isobar.llm.tables import column, save
+from isobar.llm.tables import column
 from isobar.sources.files import locate
+from isobar.session import save
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: A task starts a new package beyond so many bytes.

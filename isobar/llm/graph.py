@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.llm.tables import save
+from isobar.session import save
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from isobar.llm import words
 from isobar.llm.blocks import compare_in_blocks, deal, least_linked
 from isobar.llm.graph import components
-from isobar.llm.tables import column, filled_text, map_batches, save
+from isobar.llm.tables import column, filled_text, map_batches
+from isobar.session import save
 
 #: Least similarity in percent.
 LEAST_PERCENT = 75

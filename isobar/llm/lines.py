@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm import words
-from isobar.llm.tables import filled_text, map_batches, save
+from isobar.llm.tables import filled_text, map_batches
+from isobar.session import save
 
 LEADING_WORDS = 3
 #: Share of positions in which a line must agree with a template.

@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isobar.llm.tables import column, save
+from isobar.llm.tables import column
+from isobar.session import save
 
 MOST_COPIES = 3
 #: Words for which the knapsack table is filled; larger rests are reduced first.

@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobar.llm.tables import column, filled_text, save
+from isobar.llm.tables import column, filled_text
 from isobar.llm.tokens import WordTokenizer
+from isobar.session import save
 
 CAPACITY = 1024
 END_TOKEN = 2

@@ -1,4 +1,4 @@
-"""Written intermediate tables and Arrow helpers shared by the corpus operators."""
+"""Columns and Arrow batches of documents, shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -9,23 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar import session
-
 #: Functions over texts need many times a batch's size while they run.
 BATCH_BYTES = 4 << 20
 
 
-def save(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to a new folder in the cluster's shared storage and read it back.
-
-    The result no longer depends on the plan that made it, so it is computed once
-    and a lost executor costs only the tasks that read the files.
-    """
-    path = session.new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def filled_text(column: pa.ChunkedArray | pa.Array) -> pa.Array:
     """A text column as one large_string array with nulls read as empty text."""
     if isinstance(column, pa.ChunkedArray):

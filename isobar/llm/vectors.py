@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from isobar.llm.blocks import compare_in_blocks, deal, least_linked
 from isobar.llm.graph import components
-from isobar.llm.tables import save
+from isobar.session import save
 
 LEAST_COSINE = 0.95
 TREES = 10
