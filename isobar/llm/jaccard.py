@@ -73,23 +73,52 @@ def set_hash(shingles: np.ndarray) -> int | None:
     return int(words.mix(shingles + words.BASE).sum(dtype=np.uint64).view(np.int64)) if len(shingles) else None
 
 
-def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs of classes that agree in a band and in enough minima.
+def chained(sketches: np.ndarray) -> np.ndarray:
+    """For each sketch, the first one that it is joined with by a chain of pairs with enough equal minima."""
+    root, left = np.arange(len(sketches)), np.arange(len(sketches))
+    least, columns = LEAST_EQUAL_MINIMA * sketches.shape[1], np.ascontiguousarray(sketches.T)
+    while len(left):
+        start, reached = left[0], [left[0]]
+        left, columns = left[1:], columns[:, 1:]
+        # Each sketch meets all that no chain has reached before it.
+        while reached and len(left):
+            alike = (columns == sketches[reached.pop()][:, None]).sum(axis=0, dtype=np.int16) >= least
+            if alike.any():
+                root[left[alike]] = start
+                reached += left[alike].tolist()
+                left, columns = left[~alike], columns[:, ~alike]
+    return root
+
+
+def _join_in_bands(table: pa.Table) -> pa.Table:
+    """Pairs that keep together what is alike in each band's group."""
+    keys = np.stack([table[c].to_numpy() for c in ("block", "low", "high")])
+    order = np.lexsort(keys[::-1])
+    keys, nodes = keys[:, order], table["node"].to_numpy()[order]
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(order), -1)[order]
+    cuts = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0), [True])))
+    root, size = np.arange(len(order)), np.diff(cuts)
+    # Most groups are pairs, which are compared all at once.
+    pairs = cuts[:-1][size == 2]
+    pairs = pairs[(sketches[pairs] == sketches[pairs + 1]).mean(axis=1) >= LEAST_EQUAL_MINIMA]
+    root[pairs + 1] = pairs
+    for a, n in zip(cuts[:-1][size > 2], size[size > 2]):
+        root[a : a + n] = a + chained(sketches[a : a + n])
+    linked = root != np.arange(len(order))
+    return pa.table({"a": nodes[root[linked]], "b": nodes[linked]})
 
-    Each class of a band's group is paired with the group's first and last, which
-    keeps all of a group together without listing its pairs.
-    """
-    keys = classes.select("node", F.explode("bands").alias("band"))
-    ends = keys.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    pairs = keys.join(ends, "band").select("node", F.explode(F.array("first", "last")).alias("other")).where("node != other")
-    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    of = lambda name: classes.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"))
 
-    def alike(batch: pa.RecordBatch) -> pa.RecordBatch:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("sketch_a", "sketch_b"))
-        return batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LEAST_EQUAL_MINIMA))
+def candidates(classes: DataFrame) -> DataFrame:
+    """Pairs of classes that connect all those that agree in a band and in enough minima.
 
-    return map_batches(pairs.join(of("a"), "a").join(of("b"), "b"), alike, "a long, b long")
+    All classes of a band's group meet each other, since two that are alike may
+    both differ from the rest of their group.
+    """
+    keys = classes.select("node", F.explode("bands").alias("block"))
+    shared = keys.groupBy("block").count().where("count > 1").select("block")
+    members = save(keys.join(shared, "block"), "shingles")
+    dealt = deal(members).join(classes.select("node", "sketch"), "node")
+    return dealt.groupBy("lot", "large").applyInArrow(_join_in_bands, "a long, b long").distinct()
 
 
 class SignatureTree:

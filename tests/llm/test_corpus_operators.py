@@ -208,6 +208,13 @@ def test_similar_documents_equal_brute_force(spark, odd):
     assert jaccard.similar_documents(odd).count() == 6
 
 
+def test_classes_alike_are_joined_where_the_ends_of_their_group_differ(spark):
+    sketch = lambda seed: np.random.default_rng(seed).integers(0, 256, 128, dtype=np.uint8).tobytes()
+    rows = [(1, [7], sketch(1)), (4, [7], sketch(2)), (5, [7], sketch(2)), (9, [7], sketch(3))]
+    classes = spark.createDataFrame([(n, b, bytearray(s)) for n, b, s in rows], "node long, bands array<long>, sketch binary")
+    assert [{r.a, r.b} for r in jaccard.candidates(classes).collect()] == [{4, 5}]
+
+
 @pytest.mark.parametrize("columns", ["all", "none"])
 def test_operators_take_odd_and_empty_tables(odd, columns):
     docs = odd if columns == "all" else odd.limit(0)
