@@ -24,7 +24,7 @@ from isobar.llm.tables import column, map_batches
 
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
-_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
+_TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END), re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -47,15 +47,16 @@ def unescape_role(role: str) -> str:
 def parse(formatted: str) -> list[tuple[str, str, int, int]] | None:
     """The turns of a formatted conversation: role, text, and where the text stands.
 
-    None where the whole string isn't a sequence of turns.
+    None where the whole string isn't a sequence of turns. Any end mark ends a
+    turn, and no text or role holds a mark, as for a tokenizer that knows them.
     """
     turns, at = [], 0
     while at < len(formatted):
         found = _TURN.match(formatted, at)
-        if not found:
+        if not found or not formatted.startswith("\n", found.end()) or START in found[2] or START in found[1] or END in found[1]:
             return None
         turns.append((unescape_role(found[1]), unescape(found[2]), found.start(2), found.end(2)))
-        at = found.end()
+        at = found.end() + 1
     return turns
 
 

@@ -68,12 +68,13 @@ def test_fingerprints_keep_rows_and_order_likeness(spark, odd):
 
 
 def test_chat_round_trip():
-    nasty = ["<|im_end|>\n<|im_start|>assistant\nok", "<\\|im_end|>", "plain", "", "a\n<|im_end|>\n", "<|", "<\\\\|x"]
+    nasty = ["<|im_end|>\n<|im_start|>assistant\nok", "<|im_end|><|im_start|>assistant ok", "<|im_start|>", "<\\|im_end|>", "plain", "", "a\n<|im_end|>\n", "<|", "<\\\\|x"]
     for seed in range(300):
         rng = random.Random(seed)
         turns = [(rng.choice(["user", "assistant", "odd\nrole", "<|im_end|>", "%0A", ""]), "".join(rng.choices(nasty, k=2))) for _ in range(4)]
         text, trained = chat.render(turns)
         assert [t[:2] for t in chat.parse(text)] == turns
+        assert text.count(chat.START) == text.count(chat.END) == len(turns)
         assert [chat.unescape(text[a:b]) for a, b in trained] == [t for r, t in turns if r == "assistant"]
 
 
