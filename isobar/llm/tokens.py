@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,20 +23,24 @@ class WordTokenizer:
 
     The split pattern always breaks before a single space and around a single line
     end. Texts are cut there, and only there, so that equal words need encoding
-    once and the ids are those of the uncut text. Strings that name special tokens
-    are ordinary text.
+    once and the ids are those of the uncut text. Strings that the vocabulary adds as
+    tokens of their own, such as ``<|endoftext|>``, become their one id wherever they stand.
     """
 
     def __init__(self, vocabulary: str):
         import tiktoken
 
         with open(vocabulary, encoding="utf-8") as file:
-            entries = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        entries = content["model"]["vocab"]
+        self._added = {token["content"].encode(): token["id"] for token in content.get("added_tokens", [])}
+        # Of strings that start alike, the longest counts.
+        self._find_added = re.compile(b"|".join(re.escape(t) for t in sorted(self._added, key=len, reverse=True)) or b"(?!)")
         # Printable bytes are written as themselves, the others in order from code point 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = sorted(set(range(256)) - set(printable))
         byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte[c] for c in token): i for token, i in entries.items() if not token.startswith("<|")}
+        ranks = {bytes(byte[c] for c in token): i for token, i in entries.items() if i not in self._added.values()}
         self._encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, i in ranks.items():
@@ -60,6 +65,12 @@ class WordTokenizer:
         start = single.copy()
         start[1:] |= single[:-1] & (raw[:-1] == LINE_END)
         start[bounds[:-1][bounds[:-1] < len(raw)]] = True
+        for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+            for found in self._find_added.finditer(raw, a, b):
+                start[found.start() : found.end()] = False
+                start[found.start()] = True
+                if found.end() < len(raw):
+                    start[found.end()] = True
         return np.flatnonzero(start)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -92,7 +103,8 @@ class WordTokenizer:
         place = np.searchsorted(np.cumsum(self._token_bytes[ids]), ends[1:]) + 1 if len(ids) else np.zeros(0, np.int64)
         count = np.zeros(len(distinct), dtype=np.int64)
         count[plain] = np.diff(place, prepend=0)
-        rest = [np.array(self._encoding.encode_ordinary(w.decode()), dtype=np.uint32) for w in distinct.filter(pa.array(~plain)).to_pylist()]
+        others = distinct.filter(pa.array(~plain)).to_pylist()
+        rest = [np.array([self._added[w]] if w in self._added else self._encoding.encode_ordinary(w.decode()), dtype=np.uint32) for w in others]
         count[~plain] = [len(r) for r in rest]
         first = np.zeros(len(distinct), dtype=np.int64)
         first[plain] = place - count[plain]

@@ -82,7 +82,7 @@ def test_tokens_equal_those_of_the_tokenizer():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    parts = ["a", "é", "b1", " ", "  ", "\n", " ", " ", "\t", "'s", ".", "漢", "\x85", "\x1d"]
+    parts = ["a", "é", "b1", " ", "  ", "\n", " ", " ", "\t", "'s", ".", "漢", "\x85", "\x1d", "<|endoftext|>", "<|"]
     texts = ["".join(random.Random(i).choices(parts, k=i % 30)) for i in range(2000)]
     expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert [x.tolist() for x in tokens.WordTokenizer(path).encode(pa.array(texts, pa.large_string()))] == expected
