@@ -32,8 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines from all documents but the first that has them."""
-    cleaned = lines.drop_recurring(_carried(docs))
+    """Drop boilerplate lines from all documents but the first that has them, and documents that this leaves without words."""
+    cleaned = lines.drop_recurring(_carried(docs)).where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(
         *[F.when(F.col("dropped_lines") > 0, changed[c]).otherwise(F.col(f"document.`{c}`")).alias(c) if c in changed else F.col(f"document.`{c}`")

@@ -6,10 +6,9 @@ the template that agrees with it in most positions, and positions that differ be
 variable. A template that several documents hold stays in the one with the least id
 and is dropped from the others.
 
-A document made up of recurring lines by more than ``MOST_DROPPED`` is a copy of
-others rather than a text with boilerplate. It stays as it is, for near-duplicate
-detection to settle as a whole. Null texts stay null; lines without words are never
-dropped. Documents without an id count as one document.
+A document made up of recurring lines alone, such as a copy, is left without words.
+Null texts stay null; lines without words are never dropped. Documents without an id
+count as one document.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from isobar.session import save
 LEADING_WORDS = 3
 #: Share of positions in which a line must agree with a template.
 LEAST_ALIKE = 0.75
-MOST_DROPPED = 0.75
 #: Distinct lines of a leaf that one task parses; larger leaves are parsed in parts and their templates merged.
 LEAF_LINES = 20_000
 VARIABLE = np.uint64(0x5851F42D4C957F2D)
@@ -63,9 +61,9 @@ def read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
     taken = batch.select(["doc_id", "doc_key"]).take(pa.array(owner))
     return pa.RecordBatch.from_arrays(
-        [*taken.columns, pa.array((line[first] - breaks[bounds[:-1]][owner]).astype(np.int32)), pa.array(n.astype(np.int32)),
+        [*taken.columns, pa.array((line[first] - breaks[bounds[:-1]][owner]).astype(np.int32)),
          pa.array(words.mix(leaf).view(np.int64)), pa.array(words.mix(whole).view(np.int64)), coded],
-        ["doc_id", "doc_key", "line", "n_words", "leaf", "whole", "codes"],
+        ["doc_id", "doc_key", "line", "leaf", "whole", "codes"],
     )
 
 
@@ -127,16 +125,13 @@ def _templates(lines: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Lines to drop, as one array of line numbers (from 0) for each ``doc_key`` that has any."""
     keyed = docs.select("doc_id", "doc_key", "text")
-    lines = save(map_batches(keyed, read_lines, "doc_id long, doc_key long, line int, n_words int, leaf long, whole long, codes binary"), "lines")
+    lines = save(map_batches(keyed, read_lines, "doc_id long, doc_key long, line int, leaf long, whole long, codes binary"), "lines")
     known = lines.groupBy("leaf", "whole").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     known = known.join(_templates(lines), ["leaf", "whole"], "left").withColumn("template", F.coalesce("template", "whole"))
     spread = known.groupBy("leaf", "template").agg(F.min("first_id").alias("home"), F.max("last_id").alias("last")).where("home < last")
     recurring = known.join(spread, ["leaf", "template"]).select("leaf", "whole", "home")
-    marked = lines.drop("codes").join(recurring, ["leaf", "whole"], "left").withColumn("drop", F.coalesce(F.col("doc_id") != F.col("home"), F.lit(False)))
-    return marked.groupBy("doc_key").agg(
-        F.collect_set(F.when(F.col("drop"), F.col("line"))).alias("dropped"),
-        (F.sum(F.when(F.col("drop"), F.col("n_words")).otherwise(0)) / F.sum("n_words")).alias("share"),
-    ).where((F.size("dropped") > 0) & (F.col("share") <= MOST_DROPPED)).select("doc_key", "dropped")
+    marked = lines.drop("codes").join(recurring, ["leaf", "whole"]).where("doc_id != home")
+    return marked.groupBy("doc_key").agg(F.collect_set("line").alias("dropped"))
 
 
 def drop_recurring(docs: DataFrame) -> DataFrame:

@@ -108,9 +108,10 @@ def test_recurring_lines_are_dropped_from_all_but_the_first(spark):
     body = {i: [prose(10 * i + k, 40) for k in range(4)] for i in range(6)}
     notice = "Page {} of the yearly report by the committee for the river"
     rows = [(i, "\n".join([*body[i], notice.format(i)])) for i in range(5)] + [(5, "\n".join(body[5]))]
-    copy = [(6, rows[5][1])]  # a copy as a whole is left alone
+    copy = [(6, rows[5][1])]  # all of a copy's lines stand in the first document
     got = {r.doc_id: r for r in lines.drop_recurring(spark.createDataFrame(rows + copy, "doc_id long, text string")).collect()}
-    assert got[0].text == rows[0][1] and got[5].text == rows[5][1] == got[6].text
+    assert got[0].text == rows[0][1] and got[5].text == rows[5][1]
+    assert got[6].text == "" and got[6].dropped_lines == 4
     assert all(got[i].text == "\n".join(body[i]) and got[i].dropped_lines == 1 for i in range(1, 5))
 
 
