@@ -4,7 +4,9 @@ As in log parsing, a line descends a tree of fixed depth: by its number of words
 by its first words, where words with digits count as variable. In the leaf it joins
 the template that agrees with it in most positions, and positions that differ become
 variable. A template that several documents hold stays in the one with the least id
-and is dropped from the others.
+and is dropped from the others. Lines of templates with few constant words, such as
+short sentences and rows of numbers, may say different things: they recur only as the
+same words.
 
 A document made up of recurring lines alone, such as a copy, is left without words.
 Null texts stay null; lines without words are never dropped. Documents without an id
@@ -25,6 +27,8 @@ from isobar.session import save
 LEADING_WORDS = 3
 #: Share of positions in which a line must agree with a template.
 LEAST_ALIKE = 0.75
+#: Constant words beyond the leading ones that a template needs for its lines to count as one.
+LEAST_CONSTANT = 4
 #: Distinct lines of a leaf that one task parses; larger leaves are parsed in parts and their templates merged.
 LEAF_LINES = 20_000
 VARIABLE = np.uint64(0x5851F42D4C957F2D)
@@ -32,12 +36,17 @@ _DIGIT = (np.arange(256) >= 48) & (np.arange(256) <= 57)
 
 
 def read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """All lines with words: their place, leaf, hash, and 16 bits of every word."""
+    """All lines with words: their place, leaf, hashes, constant words, and 16 bits of every word.
+
+    ``whole`` is the hash with variable words left open, ``exact`` that of all words
+    where it differs.
+    """
     texts = filled_text(batch.column("text"))
     raw, bounds = words.text_bytes(texts)
     starts, ends = words.word_spans(raw, bounds, words.WHITE_SPACE)
     hashes = words.hash_spans(raw, starts, ends)
     digits = np.concatenate(([0], np.cumsum(_DIGIT[raw], dtype=np.int64)))
+    exact = hashes.copy()
     hashes[digits[ends] > digits[starts]] = VARIABLE
     # Lines are numbered through the batch: each text starts a new one.
     breaks = np.zeros(len(raw) + 1, dtype=np.int64)
@@ -53,7 +62,9 @@ def read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
         leaf = leaf * words.BASE + np.where(n > k, hashes[np.minimum(first + k, max(0, len(hashes) - 1))], np.uint64(0))
     position = np.arange(len(line)) - np.repeat(first, n)
     powers = np.multiply.accumulate(np.full(int(n.max(initial=0)) + 1, words.BASE, dtype=np.uint64))
-    whole = np.add.reduceat(hashes * powers[position], first) if len(first) else np.zeros(0, np.uint64)
+    total = lambda x: np.add.reduceat(x, first) if len(first) else np.zeros(0, x.dtype)
+    whole, exact = total(hashes * powers[position]), total(exact * powers[position])
+    constant = total(((hashes != VARIABLE) & (position >= LEADING_WORDS)).astype(np.int32))
     # No word's short code is that of a variable position, 0.
     codes = np.where(hashes == VARIABLE, 0, (hashes >> np.uint64(48)) | np.uint64(1)).astype("<u2")
     coded = pa.BinaryArray.from_buffers(
@@ -62,8 +73,9 @@ def read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
     taken = batch.select(["doc_id", "doc_key"]).take(pa.array(owner))
     return pa.RecordBatch.from_arrays(
         [*taken.columns, pa.array((line[first] - breaks[bounds[:-1]][owner]).astype(np.int32)),
-         pa.array(words.mix(leaf).view(np.int64)), pa.array(words.mix(whole).view(np.int64)), coded],
-        ["doc_id", "doc_key", "line", "leaf", "whole", "codes"],
+         pa.array(words.mix(leaf).view(np.int64)), pa.array(words.mix(whole).view(np.int64)),
+         pa.array(words.mix(exact).view(np.int64), mask=exact == whole), pa.array(constant, pa.int32()), coded],
+        ["doc_id", "doc_key", "line", "leaf", "whole", "exact", "constant", "codes"],
     )
 
 
@@ -92,45 +104,54 @@ def _parse(table: pa.Table) -> pa.Table:
     leaf, part, whole = (table[c].to_numpy() for c in ("leaf", "part", "whole"))
     codes = table["codes"].to_pylist()
     cuts = np.flatnonzero(np.concatenate(([True], (leaf[1:] != leaf[:-1]) | (part[1:] != part[:-1]), [True])))
-    names, made = np.empty(len(leaf), dtype=np.int64), []
+    names, constant, made = np.empty(len(leaf), dtype=np.int64), np.empty(len(leaf), dtype=np.int32), []
     for a, b in zip(cuts, cuts[1:]):
         number, templates = parse_leaf(np.stack([np.frombuffer(c, "<u2") for c in codes[a:b]]))
         # A template is named by its first line.
         first = np.unique(number, return_index=True)[1]
         names[a:b] = whole[a:b][first[number]]
+        constant[a:b] = (templates[:, LEADING_WORDS:] != 0).sum(axis=1)[number]
         made += [templates[k].tobytes() for k in number]
-    return pa.table({"leaf": leaf, "whole": whole, "template": names, "codes": pa.array(made, pa.binary())})
+    return pa.table({"leaf": leaf, "whole": whole, "template": names, "constant": constant, "codes": pa.array(made, pa.binary())})
 
 
 def _templates(lines: DataFrame) -> DataFrame:
-    """``template`` of each (``leaf``, ``whole``) in leaves that hold several distinct lines."""
+    """``template`` of each (``leaf``, ``whole``) in leaves that hold several distinct lines, and its ``constant`` words."""
     sizes = lines.select("leaf", "whole").distinct().groupBy("leaf").count().where("count > 1")
     rows = lines.join(sizes, "leaf").groupBy("leaf", "whole").agg(F.any_value("codes").alias("codes"), F.any_value("count").alias("n"))
     rows = rows.withColumn("part", F.pmod(F.col("whole"), F.ceil(F.col("n") / LEAF_LINES)).cast("int"))
     lots = 4 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "leaf long, whole long, template long, codes binary"
+    schema = "leaf long, whole long, template long, constant int, codes binary"
     lot = F.pmod(F.xxhash64("leaf", "part"), F.lit(lots)).alias("lot")
     parsed = save(rows.withColumn("lot", lot).groupBy("lot").applyInArrow(_parse, schema), "lines")
     # Leaves parsed in parts: their templates are parsed once more, as lines.
     split = rows.where(F.col("n") > LEAF_LINES).select("leaf").distinct()
     again = parsed.join(split, "leaf").groupBy("leaf", F.col("template").alias("whole")).agg(F.any_value("codes").alias("codes"))
     merged = again.withColumn("part", F.lit(0)).groupBy("leaf").applyInArrow(_parse, schema).select(
-        "leaf", F.col("whole").alias("template"), F.col("template").alias("merged")
+        "leaf", F.col("whole").alias("template"), F.col("template").alias("merged"), F.col("constant").alias("merged_constant")
     )
     return parsed.drop("codes").join(merged, ["leaf", "template"], "left").select(
-        "leaf", "whole", F.coalesce("merged", "template").alias("template")
+        "leaf", "whole", F.coalesce("merged", "template").alias("template"), F.coalesce("merged_constant", "constant").alias("constant")
     )
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Lines to drop, as one array of line numbers (from 0) for each ``doc_key`` that has any."""
     keyed = docs.select("doc_id", "doc_key", "text")
-    lines = save(map_batches(keyed, read_lines, "doc_id long, doc_key long, line int, leaf long, whole long, codes binary"), "lines")
-    known = lines.groupBy("leaf", "whole").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    known = known.join(_templates(lines), ["leaf", "whole"], "left").withColumn("template", F.coalesce("template", "whole"))
-    spread = known.groupBy("leaf", "template").agg(F.min("first_id").alias("home"), F.max("last_id").alias("last")).where("home < last")
-    recurring = known.join(spread, ["leaf", "template"]).select("leaf", "whole", "home")
-    marked = lines.drop("codes").join(recurring, ["leaf", "whole"]).where("doc_id != home")
+    schema = "doc_id long, doc_key long, line int, leaf long, whole long, exact long, constant int, codes binary"
+    lines = save(map_batches(keyed, read_lines, schema), "lines")
+    known = lines.groupBy("leaf", "whole", "exact").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.any_value("constant").alias("own_constant")
+    )
+    exact = F.coalesce("exact", "whole")
+    known = known.join(_templates(lines), ["leaf", "whole"], "left").withColumn("general", F.coalesce("constant", "own_constant") >= LEAST_CONSTANT)
+    known = known.select(
+        "leaf", "general", F.when(F.col("general"), F.coalesce("template", "whole")).otherwise(exact).alias("same"),
+        exact.alias("exact"), "first_id", "last_id",
+    )
+    spread = known.groupBy("leaf", "general", "same").agg(F.min("first_id").alias("home"), F.max("last_id").alias("last")).where("home < last")
+    recurring = known.join(spread, ["leaf", "general", "same"]).select("exact", "home")
+    marked = lines.select("doc_id", "doc_key", "line", exact.alias("exact")).join(recurring, "exact").where("doc_id != home")
     return marked.groupBy("doc_key").agg(F.collect_set("line").alias("dropped"))
 
 

@@ -115,6 +115,12 @@ def test_recurring_lines_are_dropped_from_all_but_the_first(spark):
     assert all(got[i].text == "\n".join(body[i]) and got[i].dropped_lines == 1 for i in range(1, 5))
 
 
+def test_short_and_number_lines_recur_only_as_the_same_words(spark):
+    texts = ["The answer is yes\n12 7 2021 40\nRead more here", "The answer is no\n13 8 1999 41\nRead more here\n12 7 2021 40"]
+    got = {r.doc_id: r.text for r in lines.drop_recurring(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: texts[0], 1: "The answer is no\n13 8 1999 41"}
+
+
 def test_secrets_equal_a_plain_search(spark):
     rng = random.Random(1)
     parts = ["token=", "Secret: ", "api_key = '", "apikey:", "AKIA", "0123456789abcdef", "ABCDEF1234567890", "x", " ", "é", "'", "passwd==", "\n"]
