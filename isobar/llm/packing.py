@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobar.llm.tables import column, filled_text
+from isobar.llm.tables import column, filled_text, small_batches
 from isobar.llm.tokens import WordTokenizer
 from isobar.session import save
 
@@ -88,7 +88,7 @@ def cut(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: boo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer(tokenizer)
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_batches(whole)):
             out = [[] for _ in fields]
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(filled_text(batch.column(1)))):
                 ids = np.append(ids, np.uint32(END_TOKEN)).astype("<u4")

@@ -156,12 +156,14 @@ def score(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.weights, model.bias))
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], column(docs, "text", "string").alias("_text"))
+    # Texts are large, so they go to the function once.
+    place = keep.index("text") if "text" in keep else len(keep)
+    rows = docs.select(*[F.col(f"`{c}`") for c in keep], *[column(docs, "text", "string").alias("_text")][: place == len(keep)])
     found = "score double, offending array<struct<start:long,probability:double>>"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[: len(keep)]), found])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = filled_text(batch.column(len(keep)))
+        texts = filled_text(batch.column(place))
         features, sentence, first_of, starts = sentences(texts)
         ids, first, logit = _sentence_scores(*shared.value, features, sentence)
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
