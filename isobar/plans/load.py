@@ -1,16 +1,18 @@
 """Incremental, idempotent loading of lake objects into forecast tables, and table upkeep.
 
-``load_objects`` is the loader: candidates under the dataset prefix are hashed,
-compared with the ledger before any decoding, decoded on the executors with the
+``load_objects`` is the loader: candidates under the dataset prefix are hashed, looked
+up in a filter of the ledger before any decoding, decoded on the executors with the
 region box pushed into the decoder, written once as a segment of the table, and
-published together with their ledger entries in one version commit. A rerun sees
-the ledger and loads nothing twice; a stopped run leaves only unreferenced files.
+published together with their ledger entries in one version commit. Objects are never
+shuffled, however large the ledger is. A rerun sees the ledger and loads nothing twice;
+a stopped run leaves only unreferenced files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +20,21 @@ from pyspark.sql import functions as F
 from isobar import session
 from isobar.functions import geo, keys
 from isobar.operators.common import require
+from isobar.operators.membership import KeyFilter, key_filter
 from isobar.sources import datasets, decode, lake
 from isobar.sources.datasets import Dataset
 from isobar.sources.store import CHECKSUM, STATUS, ForecastStore
 
 LOADED = "loaded"
 REJECTED = "rejected"
+#: The ledger's filter knows the object, so it was not decoded.
+KNOWN = "known"
 
 
 @dataclass
 class LoadResult:
     loaded: int
-    segment: str | None
+    segments: list[str]
     rejects: DataFrame
     table: DataFrame
 
@@ -44,7 +49,7 @@ def _segment_rows(decoded: DataFrame, dataset: Dataset, region: str) -> DataFram
     def of_hourly(name: str) -> Column:
         return (F.lit(None) if dataset.has_lead_month else F.col(name)).cast("int").alias(name)
 
-    refused = F.concat(F.lit(f"{REJECTED}: "), F.coalesce("refusal", "reason"))
+    refused = F.when(F.col("refusal") == KNOWN, F.lit(KNOWN)).otherwise(F.concat(F.lit(f"{REJECTED}: "), F.coalesce("refusal", "reason")))
     return decoded.select(
         "dataDate", "validityDate",
         (F.col("fcmonth") if dataset.has_lead_month else F.lit(None)).cast("int").alias("fcmonth"),
@@ -64,15 +69,13 @@ def open_store(spark: SparkSession, table_root: str) -> ForecastStore:
     return store
 
 
-def decoded_rows(objects: DataFrame, ledger: DataFrame, dataset: Dataset, region: str) -> DataFrame:
-    """Stored rows of all objects that the ledger lacks or holds with another checksum.
+def decoded_rows(objects: DataFrame, known: KeyFilter | None, dataset: Dataset, region: str) -> DataFrame:
+    """Stored rows of all objects, but for those that the ledger's filter knows.
 
-    Objects are read, hashed, compared with the ledger and decoded in one pass.
-    Refused ones go to the decoder without their bytes, to get their marked row there.
+    Objects are read, hashed, looked up and decoded in one pass. Known and refused ones
+    go to the decoder without their bytes, to get their marked row there.
     """
-    known = ledger.select("db_path", F.col("checksum").alias("_known"))
-    todo = lake.candidates(objects, dataset, region).join(known, "db_path", "left")
-    todo = todo.filter(F.col("_known").isNull() | (F.col("_known") != F.col("checksum")))
+    todo = lake.candidates(objects, dataset, region)
     _, complete = lake.grib_markers()
     refusal = F.when(~complete, F.lit("incomplete object"))
     carry = ["db_path", "checksum", "refusal"]
@@ -80,6 +83,9 @@ def decoded_rows(objects: DataFrame, ledger: DataFrame, dataset: Dataset, region
         todo = todo.withColumn("fcmonth", keys.fcmonth_of("key"))
         refusal = F.when(F.col("fcmonth").isNull(), F.lit("key has no fcmonth segment")).otherwise(refusal)
         carry.append("fcmonth")
+    if known is not None:
+        todo = known.may_hold(todo, "db_path", "checksum", name="_known")
+        refusal = F.when(F.col("_known"), F.lit(KNOWN)).otherwise(refusal)
     todo = todo.withColumn("refusal", refusal)
     todo = todo.withColumn("content", F.when(F.col("refusal").isNull(), F.col("content")))
     decoded = decode.decode_objects(todo, box=geo.load_region_box(region), carry=carry, markers=True)
@@ -92,18 +98,25 @@ def load_objects(store: ForecastStore, objects: DataFrame, dataset: Dataset, reg
     Objects that are incomplete, fail to decode or (seasonal) lack an fcmonth key
     segment are quarantined with the reason instead of loaded.
     """
-    seg = store.new_segment_id()
-    store.write_segment(decoded_rows(objects, store.ledger(), dataset, region), seg)
-    written = store.markers(seg).cache()
+    before = store.current()
+    ledger = store.ledger_with_segments(before)
+    known = key_filter(ledger, "db_path", "checksum")
+    segments = [store.write_segment(decoded_rows(objects, known, dataset, region), before)]
+    # The filter rarely takes a new object for a known one; the ledger itself tells, by keys alone.
+    unsure = store.markers(segments[0]).filter(F.col(STATUS) == KNOWN).select(F.col("source_uri").alias("path"), "db_path", F.col(CHECKSUM).alias("checksum"))
+    missed = session.save(unsure.join(ledger, ["db_path", "checksum"], "left_anti").select("path"), "missed")
+    if not missed.isEmpty():
+        segments.append(store.write_segment(decoded_rows(lake.pick(objects, missed), None, dataset, region), before))
+    written = reduce(DataFrame.union, [store.markers(s) for s in segments]).cache()
     loaded = written.filter(F.col(STATUS) == LOADED).select("db_path", F.col(CHECKSUM).alias("checksum"))
     n = loaded.count()
     if n:
-        store.replace_objects(None, loaded, seg=seg)
+        store.replace_objects(segments, loaded, before)
     rejects = written.filter(F.col(STATUS).startswith(REJECTED)).select(
         F.col("source_uri").alias("path"), "db_path",
         F.regexp_replace(F.col(STATUS), f"^{REJECTED}: ", "").alias("reason"),
     )
-    return LoadResult(loaded=n, segment=seg, rejects=rejects, table=store.table())
+    return LoadResult(loaded=n, segments=segments, rejects=rejects, table=store.table())
 
 
 def load_prefix(store: ForecastStore, objects: DataFrame, dataset_name: str, region: str) -> LoadResult:
@@ -124,9 +137,18 @@ def load_key(store: ForecastStore, objects: DataFrame, dataset_name: str, key: s
 
 # Table upkeep -------------------------------------------------------------
 
+def lacks_lineage() -> Column:
+    return F.col("source_uri").isNotNull() & F.col("db_path").isNull()
+
+
+def lacks_lead_month() -> Column:
+    """Whether a null lead month can be read from the row's keys."""
+    return F.col("fcmonth").isNull() & F.coalesce(keys.fcmonth_of("source_uri"), keys.fcmonth_of("db_path")).isNotNull()
+
+
 def legacy_lineage(df: DataFrame) -> DataFrame:
     """Rows with a source URI but no db_path get region us48 and a derived db_path."""
-    legacy = F.col("source_uri").isNotNull() & F.col("db_path").isNull()
+    legacy = lacks_lineage()
     return df.withColumns(
         {
             "region": F.when(legacy, F.lit("us48")).otherwise(F.col("region")),
@@ -155,32 +177,27 @@ def legacy_ledger_keys(ledger: DataFrame) -> DataFrame:
 
 def prepare_loads(store: ForecastStore) -> None:
     """Migrate legacy rows and ledger keys; running it twice equals running once."""
-    v = store.current()
-    rows = lead_month_from_keys(legacy_lineage(store.table(v)))
-    seg = store.new_segment_id()
-    store.write_segment(rows, seg)
-    ledger = legacy_ledger_keys(store.ledger_with_segments(v).withColumn("seg", F.lit(None).cast("string")))
-    store.commit([seg], ledger)
+    ledger = legacy_ledger_keys(store.ledger_with_segments())
+    store.rewrite_where(lacks_lineage() | lacks_lead_month(), lambda df: lead_month_from_keys(legacy_lineage(df)), ledger)
+
+
+def _holds(predicate: str | Column) -> Column:
+    return F.coalesce(F.expr(predicate) if isinstance(predicate, str) else predicate, F.lit(False))
 
 
 def delete_where(store: ForecastStore, predicate: str | Column) -> None:
     """Remove rows where the predicate is true; false or null keeps the row."""
-    p = F.expr(predicate) if isinstance(predicate, str) else predicate
-    store.rewrite(lambda df: df.filter(~F.coalesce(p, F.lit(False))))
+    store.rewrite_where(_holds(predicate), lambda df: df.filter(~_holds(predicate)))
 
 
 def update_where(store: ForecastStore, values: Mapping[str, object], predicate: str | Column) -> None:
     """Set constant values on rows where the predicate is true."""
     require(bool(values), "update needs at least one column value")
-    p = F.coalesce(F.expr(predicate) if isinstance(predicate, str) else predicate, F.lit(False))
-
-    def apply(df: DataFrame) -> DataFrame:
-        unknown = sorted(set(values) - set(df.columns))
-        require(not unknown, f"unknown columns {unknown}")
-        types = dict(df.dtypes)
-        return df.withColumns({c: F.when(p, F.lit(v).cast(types[c])).otherwise(F.col(c)) for c, v in values.items()})
-
-    store.rewrite(apply)
+    unknown = sorted(set(values) - set(store.current().columns))
+    require(not unknown, f"unknown columns {unknown}")
+    types = {f.name: f.dataType for f in datasets.FORECAST_SCHEMA.fields}
+    changed = {c: F.when(_holds(predicate), F.lit(v).cast(types[c])).otherwise(F.col(c)) for c, v in values.items()}
+    store.rewrite_where(_holds(predicate), lambda df: df.withColumns(changed))
 
 
 def append_by_name(store: ForecastStore, batch: DataFrame, region: str) -> None:
@@ -195,7 +212,8 @@ def evolve_schema(store: ForecastStore) -> None:
 
 def replace_objects(store: ForecastStore, rows: DataFrame, checksums: DataFrame) -> None:
     """Each object's rows become exactly ``rows``, with its checksum recorded, in one commit."""
-    store.replace_objects(datasets.to_forecast_schema(rows), checksums)
+    before = store.current()
+    store.replace_objects([store.write_segment(datasets.to_forecast_schema(rows), before)], checksums, before)
 
 
 # Jobs over a folder of tables ---------------------------------------------
@@ -255,13 +273,13 @@ def prepare_hourly_loads(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_backfill(spark: SparkSession, root: str) -> DataFrame:
     store = _dataset_store(spark, root, datasets.HOURLY, "lineage")
-    store.rewrite(legacy_lineage)
+    store.rewrite_where(lacks_lineage(), legacy_lineage)
     return store.table()
 
 
 def lead_month_backfill(spark: SparkSession, root: str) -> DataFrame:
     store = _dataset_store(spark, root, datasets.SEASONAL, "lead-month")
-    store.rewrite(lead_month_from_keys)
+    store.rewrite_where(lacks_lead_month(), lead_month_from_keys)
     return store.table()
 
 

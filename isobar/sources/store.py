@@ -4,27 +4,33 @@ Without a table format such as Delta, replacing one object's rows in place is no
 atomic, and dynamic partition overwrite leaves stale rows when a new version of an
 object has no rows at all. The table therefore keeps:
 
-* ``data/seg=<id>/`` - immutable Parquet segments of rows, written once;
-* ``ledger/v=<n>/`` - the load ledger of version n: (db_path, checksum, seg),
-  where ``seg`` names the load segment holding the object's current rows (null
-  when they live in a base segment);
-* ``_versions/<n>.json`` - the version record: its base segments and ledger. A base
-  segment may also be the path of Parquet files that the table started from.
-
-A reader takes the newest version record and sees base rows of objects no load
-owns plus, for each owned object, the rows of its own segment. Writers put new
-segments and the ledger down first and publish the version record last, with a
-create-then-rename, so readers see an object's old rows or its new rows, never
-both, and a stopped job leaves only unreferenced files behind.
+* ``data/seg=<id>/`` - immutable Parquet segments of rows, written once; later ids sort
+  after earlier ones;
+* ``ledger/v=<n>/`` - the load ledger of version n: (db_path, checksum, seg), where
+  ``seg`` names the segment of the object's last load (null if it never was loaded here);
+* ``_versions/<n>.json`` - the version record: its files and its ledger. Files are whole
+  segments, single files of a segment that was partly rewritten, or paths of Parquet
+  files that the table started from.
+
+A row counts unless its object was loaded again after the row was written. Deletes,
+updates and migrations copy on write: they find the files that hold affected rows and
+write what remains of those to a new segment; all other files stay as they are. Writers
+put segments and ledger down first and publish the version record last, with a
+create-then-rename, so readers see an object's old rows or its new rows, never both,
+and a stopped job leaves only unreferenced files behind. Of two writers that start from
+one version, the second fails.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,7 +42,9 @@ CHECKSUM = "_checksum"
 STORE_SCHEMA = StructType(
     list(datasets.FORECAST_SCHEMA.fields) + [StructField(STATUS, StringType()), StructField(CHECKSUM, StringType())]
 )
-LEDGER_COLUMNS = ["db_path", "checksum", "seg"]
+LEDGER_SCHEMA = "db_path string, checksum string, seg string"
+#: Where a row was read from: its segment (empty for adopted files) and file.
+SEGMENT, FILE = "_seg", "_file"
 
 
 class _FS:
@@ -77,12 +85,24 @@ class _FS:
             raise RuntimeError(f"another writer published {path} first")
 
 
-@dataclass
+@dataclass(frozen=True)
 class Version:
-    number: int
-    base: list[str] = field(default_factory=list)
+    number: int = -1
+    files: list[str] = field(default_factory=list)
     ledger: str | None = None
     columns: list[str] = field(default_factory=lambda: list(datasets.FORECAST_COLUMNS))
+    #: Whether any object was loaded, so that older rows may be hidden.
+    loaded: bool = False
+
+
+def _bare(path: str) -> str:
+    """A path without its scheme, for comparison."""
+    return re.sub(r"^[A-Za-z0-9+.-]+:/+", "/", path).rstrip("/")
+
+
+def _folders(path: str) -> list[str]:
+    parts = path.split("/")
+    return ["/".join(parts[:n]) for n in range(1, len(parts))]
 
 
 class ForecastStore:
@@ -112,57 +132,48 @@ class ForecastStore:
         nums = self._version_numbers()
         if not nums:
             raise ValueError(f"no table at {self.root}")
-        rec = json.loads(self._fs.read_text(self._version_path(nums[-1])))
-        return Version(number=nums[-1], base=rec["base"], ledger=rec["ledger"], columns=rec["columns"])
+        return Version(number=nums[-1], **json.loads(self._fs.read_text(self._version_path(nums[-1]))))
 
     # Reading ----------------------------------------------------------------
-    def _segments(self, segs: list[str]) -> DataFrame:
-        """Rows of segments by id, and of adopted Parquet files by path (no ``seg`` there)."""
-        rows = self.spark.createDataFrame([], STORE_SCHEMA).withColumn("seg", F.lit(None).cast("string"))
-        own = [f"{self.data_dir}/seg={s}" for s in segs if "/" not in s]
-        adopted = [s for s in segs if "/" in s]
-        reader = self.spark.read.schema(STORE_SCHEMA)
-        if own:
-            # Ids of digits alone would otherwise be read as numbers.
-            rows = reader.option("basePath", self.data_dir).parquet(*own).withColumn("seg", F.col("seg").cast("string"))
-        if adopted:
-            files = self.spark.read.schema(STORE_SCHEMA).parquet(*adopted).withColumn("seg", F.lit(None).cast("string"))
-            rows = rows.unionByName(files) if own else files
-        return rows
+    def _read(self, files: list[str]) -> DataFrame:
+        """All rows of segments (by id) and files (by path), with where they come from."""
+        if not files:
+            return self.spark.createDataFrame([], STORE_SCHEMA).withColumns({SEGMENT: F.lit(""), FILE: F.lit("")})
+        rows = self.spark.read.schema(STORE_SCHEMA).parquet(*[f if "/" in f else f"{self.data_dir}/seg={f}" for f in files])
+        file = F.col("_metadata.file_path")
+        return rows.withColumns({SEGMENT: F.regexp_extract(file, "/seg=([^/]+)/[^/]+$", 1), FILE: file})
 
     def ledger_with_segments(self, version: Version | None = None) -> DataFrame:
         v = version or self.current()
-        schema = "db_path string, checksum string, seg string"
         if v.ledger is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(v.ledger)
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(v.ledger)
 
     def ledger(self) -> DataFrame:
         return self.ledger_with_segments().select("db_path", "checksum")
 
+    def rows(self, version: Version | None = None, files: list[str] | None = None) -> DataFrame:
+        """The rows that count at a version, of all its files or some, with where they come from."""
+        v = version or self.current()
+        rows = self._read(v.files if files is None else files).where(F.col(STATUS).isNull()).drop(STATUS, CHECKSUM)
+        if v.loaded:
+            later = self.ledger_with_segments(v).where("seg is not null").select(F.col("db_path").alias("_object"), F.col("seg").alias("_last"))
+            rows = rows.join(later, (F.col("db_path") == F.col("_object")) & (F.col("_last") > F.col(SEGMENT)), "left_anti")
+        return rows
+
     def table(self, version: Version | None = None) -> DataFrame:
         """The rows readers see at a version (default: the newest)."""
         v = version or self.current()
-        ledger = self.ledger_with_segments(v)
-        owned = ledger.filter(F.col("seg").isNotNull()).select("db_path", "seg")
-        load_segs = [r[0] for r in owned.select("seg").distinct().collect()]
-        base = self._segments(v.base)
-        owned_b = owned
-        base_rows = base.join(owned_b.select("db_path"), "db_path", "left_anti")
-        loaded = self._segments(load_segs).join(owned_b, ["db_path", "seg"], "left_semi")
-        rows = base_rows.unionByName(loaded).filter(F.col(STATUS).isNull())
-        return rows.select([f.name for f in datasets.FORECAST_SCHEMA.fields if f.name in v.columns])
+        return self.rows(v).select([f.name for f in datasets.FORECAST_SCHEMA.fields if f.name in v.columns])
 
     def markers(self, seg: str) -> DataFrame:
         """Object and reject rows written with a load segment."""
-        return self._segments([seg]).filter(F.col(STATUS).isNotNull())
+        return self._read([seg]).filter(F.col(STATUS).isNotNull())
 
     # Writing ----------------------------------------------------------------
-    def new_segment_id(self) -> str:
-        return uuid.uuid4().hex[:16]
-
-    def write_segment(self, rows: DataFrame, seg: str) -> None:
-        """Write rows (stored columns, plus an optional status) as an immutable segment."""
+    def write_segment(self, rows: DataFrame, after: Version) -> str:
+        """Write rows (stored columns, plus an optional status) as an immutable segment, and return its id."""
+        seg = f"{after.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         present = set(rows.columns)
         out = rows.select(
             [
@@ -171,83 +182,71 @@ class ForecastStore:
             ]
         )
         out.write.mode("errorifexists").parquet(f"{self.data_dir}/seg={seg}")
-
-    def _write_ledger(self, ledger: DataFrame, n: int) -> str:
-        path = f"{self.root}/ledger/v={n:010d}-{uuid.uuid4().hex[:8]}"
-        ledger.select(*LEDGER_COLUMNS).write.mode("errorifexists").parquet(path)
-        return path
-
-    def commit(self, base: list[str], ledger: DataFrame | None, columns: list[str] | None = None, keep_ledger: bool = False) -> Version:
-        """Publish a new version: its base segments and ledger (written before the record)."""
-        nums = self._version_numbers()
-        n = (nums[-1] + 1) if nums else 0
-        prev = self.current() if nums else None
-        if keep_ledger and prev is not None:
-            ledger_path = prev.ledger
-        else:
-            ledger_path = self._write_ledger(ledger, n) if ledger is not None else None
-        rec = {
-            "base": base,
-            "ledger": ledger_path,
-            "columns": columns or (prev.columns if prev else list(datasets.FORECAST_COLUMNS)),
-        }
-        self._fs.publish_text(self._version_path(n), json.dumps(rec))
-        return Version(number=n, base=base, ledger=ledger_path, columns=rec["columns"])
+        return seg
+
+    def _commit(self, after: Version, ledger: DataFrame | None = None, **changes) -> Version:
+        """Publish the version that follows ``after``, with a new ledger or the same."""
+        n = after.number + 1
+        if ledger is not None:
+            changes["ledger"] = f"{self.root}/ledger/v={n:010d}-{uuid.uuid4().hex[:8]}"
+            ledger.select("db_path", "checksum", "seg").write.mode("errorifexists").parquet(changes["ledger"])
+        v = replace(after, number=n, **changes)
+        record = {"files": v.files, "ledger": v.ledger, "columns": v.columns, "loaded": v.loaded}
+        self._fs.publish_text(self._version_path(n), json.dumps(record))
+        return v
 
     def create(self, rows: DataFrame | None = None, ledger: DataFrame | None = None, columns: list[str] | None = None, files: str | None = None) -> Version:
-        """Create the table from initial rows and ledger entries (rows live in base).
+        """Create the table from initial rows and ledger entries.
 
         ``files`` names existing Parquet files to start from instead; they stay where they are.
         """
         if self.exists():
             raise ValueError(f"a table already exists at {self.root}")
-        base = [files] if files else []
-        if rows is not None:
-            seg = self.new_segment_id()
-            self.write_segment(rows, seg)
-            base.append(seg)
-        led = (ledger if ledger is not None else self.spark.createDataFrame([], "db_path string, checksum string"))
-        led = led.select("db_path", "checksum", F.lit(None).cast("string").alias("seg"))
-        return self.commit(base, led, columns=columns)
-
-    def rewrite(self, transform) -> Version:
-        """Rewrite the visible table through ``transform`` into one new base segment.
-
-        The output is staged as a new segment before publishing, since Spark cannot
-        overwrite the files it is reading.
-        """
-        v = self.current()
-        rows = transform(self.table(v))
-        seg = self.new_segment_id()
-        self.write_segment(rows, seg)
-        ledger = self.ledger_with_segments(v).withColumn("seg", F.lit(None).cast("string"))
-        return self.commit([seg], ledger)
+        start = Version(columns=columns or list(datasets.FORECAST_COLUMNS))
+        held = ([files] if files else []) + ([self.write_segment(rows, start)] if rows is not None else [])
+        known = ledger if ledger is not None else self.spark.createDataFrame([], "db_path string, checksum string")
+        return self._commit(start, known.select("db_path", "checksum", F.lit(None).cast("string").alias("seg")), files=held)
 
     def append(self, rows: DataFrame) -> Version:
-        """Append rows by name as a new base segment; absent columns are null."""
+        """Append rows by name as a new segment; absent columns are null."""
         v = self.current()
-        seg = self.new_segment_id()
-        self.write_segment(rows, seg)
-        return self.commit([*v.base, seg], None, keep_ledger=True)
+        return self._commit(v, files=[*v.files, self.write_segment(rows, v)])
 
-    def replace_objects(self, rows: DataFrame, checksums: DataFrame, seg: str | None = None) -> Version:
-        """Make ``rows`` the only rows of each db_path in ``checksums`` and record the checksums.
-
-        ``rows`` may already be written as segment ``seg`` (the loader writes
-        decoded rows and markers together); otherwise they are written here.
-        """
-        v = self.current()
-        if seg is None:
-            seg = self.new_segment_id()
-            self.write_segment(rows, seg)
-        upd = checksums.select("db_path", "checksum").distinct().withColumn("seg", F.lit(seg))
-        old = self.ledger_with_segments(v).join(upd.select("db_path"), "db_path", "left_anti")
-        return self.commit(v.base, old.unionByName(upd))
+    def replace_objects(self, segments: list[str], checksums: DataFrame, after: Version) -> Version:
+        """Make the rows of new segments the only rows of each db_path in ``checksums``, and record the checksums."""
+        new = checksums.select("db_path", "checksum").distinct().withColumn("seg", F.lit(min(segments)))
+        old = self.ledger_with_segments(after).join(new.select("db_path"), "db_path", "left_anti")
+        return self._commit(after, old.unionByName(new), files=[*after.files, *segments], loaded=True)
 
     def evolve(self, columns: list[str]) -> Version:
         """Record added columns; Parquet reads absent columns as null, so no data moves."""
         v = self.current()
         merged = list(dict.fromkeys([*v.columns, *columns]))
-        if merged == v.columns:
-            return v
-        return self.commit(v.base, None, columns=merged, keep_ledger=True)
+        return v if merged == v.columns else self._commit(v, columns=merged)
+
+    def rewrite_where(self, affected: Column, transform: Callable[[DataFrame], DataFrame], ledger: DataFrame | None = None) -> Version:
+        """Pass the rows of all files that hold ``affected`` rows through ``transform``; other files stay.
+
+        ``ledger`` replaces the load ledger in the same version.
+        """
+        v = self.current()
+        # One name for each file at most.
+        touched = [r[0] for r in self.rows(v).where(affected).select(FILE).distinct().collect()]
+        return self.rewrite_files(v, touched, transform, ledger)
+
+    def rewrite_files(self, after: Version, touched: list[str], transform: Callable[[DataFrame], DataFrame], ledger: DataFrame | None = None) -> Version:
+        """Put the transformed rows of some files in their place."""
+        if not touched:
+            return after if ledger is None else self._commit(after, ledger)
+        names = {unquote(t) for t in touched}
+        gone = {_bare(name) for name in names}
+        folders = {folder for name in gone for folder in _folders(name)}
+        kept = []
+        for held in after.files:
+            path = _bare(held if "/" in held else f"{self.data_dir}/seg={held}")
+            if path in folders:
+                kept += [f for f in map(unquote, self._read([held]).inputFiles()) if _bare(f) not in gone]
+            elif path not in gone:
+                kept.append(held)
+        rows = transform(self.rows(after, sorted(names)))
+        return self._commit(after, ledger, files=[*kept, self.write_segment(rows, after)])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from isobar.operators.membership import KeyFilter, key_filter
 from isobar.plans import load
 from isobar.sources import datasets, decode, grib
 from isobar.sources.store import ForecastStore
@@ -110,12 +111,62 @@ def test_load_is_idempotent_and_replaces_whole_objects(spark, tmp_path_factory):
 def test_load_decodes_once_and_shuffles_no_content(spark):
     lake = _lake(spark, [("s3://b/" + KEY, encode([5.0] * 12))])
     ledger = spark.createDataFrame([("s3://b/other", "0")], datasets.LEDGER_SCHEMA)
-    rows = load.decoded_rows(lake, F.broadcast(ledger), datasets.HOURLY, "us48")
+    rows = load.decoded_rows(lake, key_filter(ledger, "db_path", "checksum"), datasets.HOURLY, "us48")
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("MapInArrow") == 1 and "hashpartitioning" not in plan
+    # The exchange that counts is that of the filter's bits; objects are joined where they are read.
+    assert plan.count("MapInArrow") == 1 and "SortMergeJoin" not in plan
+    assert not any("content" in line for line in plan.splitlines() if "hashpartitioning" in line)
     assert rows.where("_status IS NULL").count() == 8 and rows.where("_status = 'loaded'").count() == 1
 
 
+def test_key_filter_knows_all_keys_and_few_others(spark):
+    held = spark.range(5000).selectExpr("string(id) AS a", "if(id % 7 = 0, null, id) AS b")
+    keys = key_filter(held, "a", "b")
+    assert keys.may_hold(held, "a", "b", name="known").where("known").count() == 5000
+    others = spark.range(5000).selectExpr("string(id) AS a", "id + 1 AS b")
+    assert keys.may_hold(others, "a", "b", name="known").where("known").count() < 50
+
+
+def test_objects_that_the_filter_mistakes_for_known_are_loaded(spark, tmp_path_factory, monkeypatch):
+    store = ForecastStore(spark, str(tmp_path_factory.mktemp("mistaken")))
+    store.create(ledger=spark.createDataFrame([("s3://b/other", "0")], datasets.LEDGER_SCHEMA))
+    paths = ["s3://b/" + KEY.replace("forecast", f"forecast{i}") for i in range(3)]
+    objects = _lake(spark, [(p, encode([float(i)] * 12)) for i, p in enumerate(paths)])
+    monkeypatch.setattr(KeyFilter, "may_hold", lambda self, rows, *key, name: rows.withColumn(name, ~F.col("path").contains("forecast1")))
+    monkeypatch.setattr("isobar.sources.lake.LOT_PATHS", 1)
+    assert load.load_prefix(store, objects, "ecmwf_hourly", "us48").loaded == 3
+    assert sorted(r.value for r in store.table().collect()) == [0.0] * 8 + [1.0] * 8 + [2.0] * 8
+    assert load.load_prefix(store, objects.where("path not like '%forecast1%'"), "ecmwf_hourly", "us48").loaded == 0
+
+
+def test_upkeep_rewrites_only_files_with_affected_rows(spark, tmp_path_factory):
+    store = ForecastStore(spark, str(tmp_path_factory.mktemp("upkeep")))
+    rows = spark.range(0, 60, numPartitions=6).selectExpr("int(id) AS dataDate", "'s3://b/param=2t/' || id AS source_uri", "string(null) AS db_path")
+    store.create(datasets.to_forecast_schema(rows))
+    # An object that a load replaced stays replaced when other rows move.
+    replaced = "s3://b/param=2t/region=us48/x"
+    store.append(datasets.to_forecast_schema(spark.createDataFrame([(500, replaced)], "dataDate int, db_path string")))
+    load.replace_objects(store, spark.createDataFrame([(501, replaced)], "dataDate int, db_path string"), spark.createDataFrame([(replaced, "1")], datasets.LEDGER_SCHEMA))
+    files = lambda: {r[0] for r in store.rows().select("_file").distinct().collect()}
+    before = files()
+    load.delete_where(store, "dataDate = 15 OR dataDate = 501 AND false")
+    after = files()
+    assert len(before) == 7 and len(before - after) == 1 and len(after - before) == 1
+    assert sorted(r.dataDate for r in store.table().collect()) == [*range(15), *range(16, 60), 501]
+    load.delete_where(store, "dataDate = 16")
+    load.update_where(store, {"units": "K"}, "dataDate in (3, 501)")
+    assert {r.dataDate for r in store.table().where("units = 'K'").collect()} == {3, 501}
+    assert len(before & files()) == 4
+    number = store.current().number
+    load.delete_where(store, "dataDate = 1000")
+    assert store.current().number == number
+    # A legacy row that gets the path of a loaded object stays beside its rows.
+    load.update_where(store, {"source_uri": "s3://b/param=2t/x"}, "dataDate = 20")
+    store.rewrite_where(load.lacks_lineage(), load.legacy_lineage)
+    assert sorted(r.dataDate for r in store.table().where(F.col("db_path") == replaced).collect()) == [20, 501]
+    assert store.table().count() == 59
+
+
 def test_table_starts_from_files_without_copying(spark, tmp_path_factory):
     files = str(tmp_path_factory.mktemp("files") / "rows.parquet")
     datasets.to_forecast_schema(spark.range(3).selectExpr("int(id) AS dataDate")).write.parquet(files)
