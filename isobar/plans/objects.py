@@ -45,10 +45,14 @@ def _grib_objects(objects: DataFrame) -> DataFrame:
     return objects.filter(header)
 
 
+def decoded_points(objects: DataFrame) -> DataFrame:
+    """One row per message and grid point of (``path``, ``content``) objects, whatever editions they hold."""
+    return decode.points(decode.decode_objects(objects)).select(*DECODED_OUTPUT)
+
+
 def grib_decode(spark: SparkSession, root: str) -> DataFrame:
     """One row per object, message and grid point of every object that starts 'GRIB'."""
-    decoded = decode.decode_objects(_grib_objects(_objects(spark, root)))
-    return decode.points(decoded).select(*DECODED_OUTPUT)
+    return decoded_points(_grib_objects(_objects(spark, root)))
 
 
 def grib_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from isobar import session
-from isobar.sources import grib
+from isobar.sources import grib, grib1, grib2
 
 POINT, OBJECT, REJECT = "point", "object", "reject"
 
@@ -145,7 +145,7 @@ def decode_objects(
     in_fields = {f.name: f for f in objects.schema.fields}
     fields = list(DECODED_FIELDS) + [in_fields[c] for c in carry if c not in DECODED_COLUMNS]
     schema = StructType(fields)
-    session.ship_by_value(grib, sys.modules[__name__])
+    session.ship_by_value(grib, grib1, grib2, sys.modules[__name__])
     fn = _decoder(schema, list(carry), box, max_messages, markers)
     return objects.select("path", "content", *[c for c in carry if c not in ("path", "content")]).mapInArrow(fn, schema)
 

@@ -1,16 +1,18 @@
-"""A small GRIB edition 2 decoder for regular latitude/longitude fields.
-
-Supports grid template 3.0, product templates 4.0 and 4.1 (ensemble member),
-simple packing (5.0) and bitmaps (6: present, absent or previously defined).
-Anything else is rejected with a reason. This is the per-object helper that the
-decode job runs inside Spark tasks; it never sees more than one object at a time.
+"""Decodes GRIB objects message by message, each by the edition that it states.
+
+A reader takes the bytes of one message and returns its :class:`Field`: what the headers
+say, and a function that builds coordinates and values. Readers for editions 1 and 2
+take regular latitude/longitude fields in simple packing; :func:`register_reader` puts
+another in their place, for instance one that hands other packings to a codec library.
+This is the per-object helper that the decode job runs inside Spark tasks; it never sees
+more than one object at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +22,18 @@ class GribError(ValueError):
     """The object cannot be decoded; the message says why."""
 
 
-# Hours per unit of the product's forecast time (code table 4.4).
-TIME_UNIT_HOURS = {0: 1 / 60, 1: 1.0, 2: 24.0, 10: 3.0, 11: 6.0, 12: 12.0, 13: 1 / 3600}
-# Level types (code table 4.5) and their ecCodes-style names.
-LEVEL_TYPES = {1: "surface", 100: "isobaricInhPa", 101: "meanSea", 103: "heightAboveGround"}
-# (discipline, category, number) -> (short name, units) for the fields the lake holds.
-PARAMETERS = {(0, 0, 0): ("t", "K")}
-# Short names that depend on the level: 2 m temperature.
-LEVEL_SHORT_NAMES = {("t", 103, 2): "2t"}
+@dataclass(frozen=True)
+class Field:
+    """One checked message: ``points`` gives latitudes, longitudes and values (NaN where missing)."""
+
+    reference: dt.datetime
+    hours: float
+    perturbation: int | None
+    short_name: str
+    units: str
+    type_of_level: str
+    level: int | None
+    points: Callable[[], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass
@@ -48,100 +54,31 @@ class Message:
     values: np.ndarray  # float64, NaN where the bitmap is 0
 
 
-def _u(b: bytes, off: int, n: int) -> int:
+#: A message's bytes, and what earlier messages of the object defined for later ones.
+Reader = Callable[[memoryview, dict], Field]
+#: For each edition, where a message states its length, in how many bytes, and its reader.
+EDITIONS: dict[int, tuple[int, int, Reader]] = {}
+
+
+def register_reader(edition: int, reader: Reader, length_at: int | None = None, length_bytes: int | None = None) -> None:
+    """Read an edition's messages with ``reader``; a new edition also needs the place of its length."""
+    at, size, _ = EDITIONS.get(edition, (length_at, length_bytes, None))
+    EDITIONS[edition] = (at, size, reader)
+
+
+def unsigned(b: memoryview | bytes, off: int, n: int) -> int:
     return int.from_bytes(b[off : off + n], "big")
 
 
-def _s(b: bytes, off: int, n: int) -> int:
-    """Sign-and-magnitude integer, as GRIB 2 stores signed values."""
-    v = _u(b, off, n)
+def signed(b: memoryview | bytes, off: int, n: int) -> int:
+    """Sign-and-magnitude integer, as GRIB stores signed values."""
+    v = unsigned(b, off, n)
     top = 1 << (8 * n - 1)
     return -(v & (top - 1)) if v & top else v
 
 
-def split_messages(buf: bytes) -> list[tuple[int, int]]:
-    """(offset, length) of every message; raises when the bytes are not whole messages."""
-    out = []
-    off = 0
-    n = len(buf)
-    if n == 0:
-        raise GribError("empty object")
-    while off < n:
-        if buf[off : off + 4] != b"GRIB":
-            if not out:
-                raise GribError("no GRIB messages")
-            raise GribError(f"unexpected bytes after message {len(out) - 1}")
-        if off + 16 > n:
-            raise GribError(f"truncated message {len(out)}")
-        edition = buf[off + 7]
-        if edition != 2:
-            raise GribError(f"message {len(out)} is GRIB edition {edition}, not 2")
-        total = _u(buf, off + 8, 8)
-        if total < 20 or off + total > n:
-            raise GribError(f"truncated message {len(out)}")
-        if buf[off + total - 4 : off + total] != b"7777":
-            raise GribError(f"message {len(out)} does not end with 7777")
-        out.append((off, total))
-        off += total
-    return out
-
-
-def _sections(buf: bytes, off: int, total: int) -> list[tuple[int, int, int]]:
-    """(number, start, length) of each section of one message, 1 through 7."""
-    secs = []
-    p = off + 16
-    end = off + total - 4
-    while p < end:
-        if p + 5 > end:
-            raise GribError("section header runs past the message end")
-        length = _u(buf, p, 4)
-        num = buf[p + 4]
-        if length < 5 or p + length > end:
-            raise GribError(f"section {num} runs past the message end")
-        secs.append((num, p, length))
-        p += length
-    return secs
-
-
-def _grid_points(buf: bytes, s: int, length: int) -> int:
-    """The number of points of a regular grid; other grids are refused."""
-    template = _u(buf, s + 12, 2)
-    if template != 0:
-        raise GribError(f"grid template 3.{template} is not supported (regular lat/lon only)")
-    if length < 72:
-        raise GribError("grid section too short")
-    if buf[s + 71] & 0x10:
-        raise GribError("boustrophedonic scanning is not supported")
-    npts = _u(buf, s + 6, 4)
-    if _u(buf, s + 30, 4) * _u(buf, s + 34, 4) != npts:
-        raise GribError("grid size does not match the number of points")
-    return npts
-
-
-def _coordinates(buf: bytes, s: int) -> tuple[np.ndarray, np.ndarray]:
-    """Latitude and longitude of every point of a regular grid, in scanning order."""
-    ni, nj = _u(buf, s + 30, 4), _u(buf, s + 34, 4)
-    basic, sub = _u(buf, s + 38, 4), _u(buf, s + 42, 4)
-    unit = 1e-6 if basic in (0, 0xFFFFFFFF) or sub in (0, 0xFFFFFFFF) else basic / sub
-    la1, lo1 = _s(buf, s + 46, 4), _s(buf, s + 50, 4)
-    di, dj = _u(buf, s + 63, 4), _u(buf, s + 67, 4)
-    scan = buf[s + 71]
-    i = np.arange(ni, dtype=np.int64)
-    j = np.arange(nj, dtype=np.int64)
-    lon_i = lo1 + (-1 if scan & 0x80 else 1) * i * di
-    lat_j = la1 + (1 if scan & 0x40 else -1) * j * dj
-    if scan & 0x20:  # adjacent points run along j (columns consecutive)
-        lats = np.tile(lat_j, ni)
-        lons = np.repeat(lon_i, nj)
-    else:
-        lats = np.repeat(lat_j, ni)
-        lons = np.tile(lon_i, nj)
-    if unit == 1e-6:
-        return lats / 1e6, lons / 1e6
-    return lats * unit, lons * unit
-
-
-def _unpack(data: bytes, count: int, nbits: int) -> np.ndarray:
+def unpack(data: bytes, count: int, nbits: int) -> np.ndarray:
+    """``count`` whole numbers of ``nbits`` bits each."""
     if nbits == 0:
         return np.zeros(count, dtype=np.float64)
     need = (count * nbits + 7) // 8
@@ -153,11 +90,58 @@ def _unpack(data: bytes, count: int, nbits: int) -> np.ndarray:
     return (bits * weights).sum(axis=1).astype(np.float64)
 
 
-def _present(bitmap: bytes, npts: int) -> np.ndarray:
+def present(bitmap: bytes, npts: int) -> np.ndarray:
     """Which points of the grid hold a value."""
     return np.unpackbits(np.frombuffer(bitmap, dtype=np.uint8))[:npts].astype(bool)
 
 
+def check_counts(bitmap: bytes | None, npts: int, count: int, nbits: int, data_bytes: int) -> None:
+    """Refuse a message whose grid, bitmap and packed values don't fit together."""
+    if bitmap is None:
+        if count != npts:
+            raise GribError(f"it holds {count} values for {npts} points")
+    elif len(bitmap) * 8 < npts:
+        raise GribError("its bitmap is shorter than the grid")
+    elif int(present(bitmap, npts).sum()) != count:
+        raise GribError("its bitmap does not match its value count")
+    if (count * nbits + 7) // 8 > data_bytes:
+        raise GribError("its data section is shorter than its packed values")
+
+
+def simple_values(data: bytes, bitmap: bytes | None, npts: int, count: int, nbits: int, reference: float, binary: int, decimal: int) -> np.ndarray:
+    """Values of a field in simple packing: (reference + packed * 2^binary) / 10^decimal."""
+    values = (reference + unpack(data, count, nbits) * (2.0**binary)) / (10.0**decimal)
+    if bitmap is None:
+        return values
+    out = np.full(npts, np.nan)
+    out[present(bitmap, npts)] = values
+    return out
+
+
+def split_messages(buf: bytes) -> list[tuple[int, int, Reader]]:
+    """(offset, length, reader) of every message; raises when the bytes are not whole messages."""
+    out, off = [], 0
+    if not buf:
+        raise GribError("empty object")
+    while off < len(buf):
+        if buf[off : off + 4] != b"GRIB":
+            raise GribError(f"unexpected bytes after message {len(out) - 1}" if out else "no GRIB messages")
+        if off + 16 > len(buf):
+            raise GribError(f"truncated message {len(out)}")
+        edition = buf[off + 7]
+        if edition not in EDITIONS:
+            raise GribError(f"message {len(out)} is GRIB edition {edition}, which has no reader")
+        at, size, reader = EDITIONS[edition]
+        total = unsigned(buf, off + at, size)
+        if total < 20 or off + total > len(buf):
+            raise GribError(f"truncated message {len(out)}")
+        if buf[off + total - 4 : off + total] != b"7777":
+            raise GribError(f"message {len(out)} does not end with 7777")
+        out.append((off, total, reader))
+        off += total
+    return out
+
+
 def _hhmm(t: dt.datetime) -> int:
     return t.hour * 100 + t.minute
 
@@ -169,104 +153,27 @@ def _ymd(t: dt.datetime) -> int:
 def decode(buf: bytes, max_messages: int | None = None) -> Iterator[Message]:
     """Yield each message of an object; the whole object is checked before the first.
 
-    Raises :class:`GribError` before yielding anything when any message is
-    truncated, malformed or uses an unsupported template. Coordinates and values
-    are built for one message at a time.
+    Raises :class:`GribError` before yielding anything when any message is truncated,
+    malformed or in a form that its reader doesn't take. Coordinates and values are
+    built for one message at a time.
     """
-    try:
-        yield from _messages(buf, max_messages)
-    except GribError:
-        raise
-    except (ValueError, IndexError, OverflowError, struct.error) as error:
-        raise GribError(f"malformed message: {error}") from error
-
-
-def _messages(buf: bytes, max_messages: int | None) -> Iterator[Message]:
-    plans = []
-    bitmap: bytes | None = None
-    for index, (off, total) in enumerate(split_messages(buf)):
-        secs = {num: (st, ln) for num, st, ln in _sections(buf, off, total)}
-        for need in (1, 3, 4, 5, 7):
-            if need not in secs:
-                raise GribError(f"message {index} lacks section {need}")
-        discipline = buf[off + 6]
-        s1, _ = secs[1]
-        ref = dt.datetime(_u(buf, s1 + 12, 2), buf[s1 + 14], buf[s1 + 15], buf[s1 + 16], buf[s1 + 17], buf[s1 + 18])
-        s4, l4 = secs[4]
-        ptemplate = _u(buf, s4 + 7, 2)
-        if ptemplate not in (0, 1):
-            raise GribError(f"product template 4.{ptemplate} is not supported")
-        cat, num = buf[s4 + 9], buf[s4 + 10]
-        unit = buf[s4 + 17]
-        if unit not in TIME_UNIT_HOURS:
-            raise GribError(f"time unit {unit} is not supported")
-        hours = _u(buf, s4 + 18, 4) * TIME_UNIT_HOURS[unit]
-        ltype, lscale, lvalue = buf[s4 + 22], _s(buf, s4 + 23, 1), _u(buf, s4 + 24, 4)
-        level = None if lvalue == 0xFFFFFFFF else int(round(lvalue / (10 ** lscale)))
-        member = buf[s4 + 35] if ptemplate == 1 and l4 >= 37 else None
-        s5, _ = secs[5]
-        count = _u(buf, s5 + 5, 4)
-        dtemplate = _u(buf, s5 + 9, 2)
-        if dtemplate != 0:
-            raise GribError(f"data template 5.{dtemplate} is not supported (simple packing only)")
-        ref_value = struct.unpack(">f", buf[s5 + 11 : s5 + 15])[0]
-        e, d, nbits = _s(buf, s5 + 15, 2), _s(buf, s5 + 17, 2), buf[s5 + 19]
-        s3, l3 = secs[3]
-        npts = _grid_points(buf, s3, l3)
-        if 6 in secs:
-            s6, l6 = secs[6]
-            indicator = buf[s6 + 5]
-            if indicator == 0:
-                bitmap = bytes(buf[s6 + 6 : s6 + l6])
-                use = bitmap
-            elif indicator == 254:
-                if bitmap is None:
-                    raise GribError(f"message {index} reuses a bitmap that was never defined")
-                use = bitmap
-            elif indicator == 255:
-                use = None
-            else:
-                raise GribError(f"predefined bitmap {indicator} is not supported")
-        else:
-            use = None
-        if use is None:
-            if count != npts:
-                raise GribError(f"message {index} holds {count} values for {npts} points")
-        else:
-            if len(use) * 8 < npts:
-                raise GribError(f"message {index} bitmap is shorter than the grid")
-            if int(_present(use, npts).sum()) != count:
-                raise GribError(f"message {index} bitmap does not match its value count")
-        s7, l7 = secs[7]
-        if (count * nbits + 7) // 8 > l7 - 5:
-            raise GribError(f"message {index} data section is shorter than its packed values")
-        short, units = PARAMETERS.get((discipline, cat, num), ("unknown", "unknown"))
-        short = LEVEL_SHORT_NAMES.get((short, ltype, level), short)
-        step = int(hours) if float(hours).is_integer() else hours
-        valid = ref + dt.timedelta(hours=hours)
-        plans.append(
-            (index, ref, valid, str(step), member, short, units, LEVEL_TYPES.get(ltype, str(ltype)), level,
-             s3, npts, use, count, nbits, (s7 + 5, s7 + l7), ref_value, e, d)
-        )
-    if not plans:
-        raise GribError("no GRIB messages")
-    for (index, ref, valid, step, member, short, units, ltype, level, grid, npts, use, count, nbits,
-         data, ref_value, e, d) in plans:
-        if max_messages is not None and index >= max_messages:
-            break
-        lats, lons = _coordinates(buf, grid)
-        present = None if use is None else _present(use, npts)
-        packed = _unpack(bytes(buf[data[0] : data[1]]), count, nbits)
-        vals = (ref_value + packed * (2.0 ** e)) / (10.0 ** d)
-        out = np.full(npts, np.nan)
-        if present is None:
-            out[:] = vals
-        else:
-            out[present] = vals
+    fields, shared = [], {}
+    for index, (off, total, reader) in enumerate(split_messages(buf)):
+        try:
+            found = reader(memoryview(buf)[off : off + total], shared)
+            fields.append((found, found.reference + dt.timedelta(hours=found.hours)))
+        except GribError as error:
+            raise GribError(f"message {index}: {error}") from error
+        except (ValueError, IndexError, OverflowError, struct.error) as error:
+            raise GribError(f"malformed message {index}: {error}") from error
+    for index, (found, valid) in enumerate(fields[:max_messages]):
+        latitudes, longitudes, values = found.points()
+        step = int(found.hours) if float(found.hours).is_integer() else found.hours
         yield Message(
-            index=index, data_date=_ymd(ref), data_time=_hhmm(ref), validity_date=_ymd(valid),
-            validity_time=_hhmm(valid), step_range=step, perturbation=member, short_name=short,
-            units=units, type_of_level=ltype, level=level, latitudes=lats, longitudes=lons, values=out,
+            index=index, data_date=_ymd(found.reference), data_time=_hhmm(found.reference), validity_date=_ymd(valid),
+            validity_time=_hhmm(valid), step_range=str(step), perturbation=found.perturbation, short_name=found.short_name,
+            units=found.units, type_of_level=found.type_of_level, level=found.level,
+            latitudes=latitudes, longitudes=longitudes, values=values,
         )
 
 

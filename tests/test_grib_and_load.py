@@ -59,6 +59,43 @@ def test_round_trip_with_bitmap():
     assert msgs[1].validity_date == 20261128 and msgs[1].perturbation == 4
 
 
+def edition_1(packed, *, grid_type=0, flags=0, time_range=0):
+    """A made-up edition 1 message: 2 m temperature on a 2 x 2 grid from 50.5 N 359.5 E, one value missing."""
+    section = lambda body: (len(body) + 3).to_bytes(3, "big") + body
+    product = section(bytes([128, 98, 1, 255, 0xC0, 167, 1, 0, 0, 26, 11, 30, 18, 30, 1, 48, 0, time_range, 0, 0, 0, 21, 0, 0, 1]) + bytes(12) + bytes([1, 1, 11, 4, 3, 48, 48, 48, 49, 7, 51]))
+    corners = [(50500).to_bytes(3, "big"), (359500).to_bytes(3, "big"), (50000).to_bytes(3, "big"), (0).to_bytes(3, "big")]
+    grid = section(bytes([0, 255, grid_type, 0, 2, 0, 2]) + corners[0] + corners[1] + b"\x80" + corners[2] + corners[3] + b"\x01\xf4\x01\xf4" + bytes(5))
+    bitmap = section(bytes([4, 0, 0, 0b11010000]))
+    # Reference 2500 = 0x9c4 as hexadecimal fraction 0.9c4 * 16^3, scaled by 10.
+    data = section(bytes([flags, 0, 0, 67, 0x9C, 0x40, 0x00, 8]) + bytes(packed))
+    body = product + grid + bitmap + data
+    return b"GRIB" + (len(body) + 12).to_bytes(3, "big") + bytes([1]) + body + b"7777"
+
+
+def test_editions_mix_within_an_object():
+    first, second = grib.decode(encode([1.0] * 12) + edition_1([0, 5, 255]))
+    assert (first.index, second.index, second.perturbation, second.short_name, second.units) == (0, 1, 7, "2t", "K")
+    assert (second.data_date, second.data_time, second.validity_date, second.validity_time) == (20261130, 1830, 20261202, 1830)
+    assert second.step_range == "48" and second.type_of_level == "surface"
+    assert second.latitudes.tolist() == [50.5, 50.5, 50.0, 50.0] and second.longitudes.tolist() == [359.5, 360.0, 359.5, 360.0]
+    np.testing.assert_array_equal(second.values, [250.0, 250.5, np.nan, 275.5])
+
+
+@pytest.mark.parametrize("message", [
+    edition_1([0, 5]), edition_1([0, 5, 9], grid_type=4), edition_1([0, 5, 9], flags=0x40), edition_1([0, 5, 9], time_range=3),
+    b"GRIB" + (40).to_bytes(3, "big") + bytes([3]) + bytes(28) + b"7777",
+])
+def test_other_packings_grids_and_editions_are_refused(message):
+    with pytest.raises(grib.GribError, match="message 1"):
+        list(grib.decode(encode([1.0] * 12) + message))
+
+
+def test_a_reader_can_take_over_an_edition(monkeypatch):
+    monkeypatch.setattr(grib, "EDITIONS", dict(grib.EDITIONS))
+    grib.register_reader(1, lambda message, shared: grib.EDITIONS[2][2](memoryview(encode([9.0] * 12)), shared))
+    assert [m.values[0] for m in grib.decode(encode([1.0] * 12) + edition_1([0, 5, 9], flags=0x40))] == [1.0, 9.0]
+
+
 def test_truncated_and_foreign_bytes_are_rejected():
     good = encode([1.0] * 12)
     with pytest.raises(grib.GribError):
