@@ -166,6 +166,12 @@ class ForecastStore:
         v = version or self.current()
         return self.rows(v).select([f.name for f in datasets.FORECAST_SCHEMA.fields if f.name in v.columns])
 
+    def file_sizes(self, version: Version) -> dict[str, int]:
+        """Bytes of each file of a version, under the names that rows carry."""
+        paths = [f if "/" in f else f"{self.data_dir}/seg={f}" for f in version.files]
+        listed = self.spark.read.format("binaryFile").load(paths).select("_metadata.file_path", "length").collect() if paths else []
+        return {r[0]: r[1] for r in listed}
+
     def markers(self, seg: str) -> DataFrame:
         """Object and reject rows written with a load segment."""
         return self._read([seg]).filter(F.col(STATUS).isNotNull())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isobar.operators.membership import KeyFilter, key_filter
-from isobar.plans import load
+from isobar.plans import load, upkeep
 from isobar.sources import datasets, decode, grib
 from isobar.sources.store import ForecastStore
 
@@ -229,3 +229,22 @@ def test_delete_and_update_rewrite(spark, tmp_path_factory):
     assert {r.units for r in store.table().collect()} == {"K"}
     with pytest.raises(ValueError):
         load.update_where(store, {}, "true")
+
+
+def test_tidy_removes_copies_and_merges_small_files(spark, tmp_path_factory):
+    store = ForecastStore(spark, str(tmp_path_factory.mktemp("tidy")))
+    columns = "dataDate int, value double, units string, source_uri string"
+    nan = float("nan")
+    store.create(datasets.to_forecast_schema(spark.createDataFrame([(1, 1.0, "K", "a"), (2, nan, None, "a"), (3, 0.0, "K", "b")], columns)))
+    store.append(datasets.to_forecast_schema(spark.createDataFrame([(1, 1.0, "K", "a"), (2, nan, None, "a"), (3, -0.0, "K", "b"), (1, 1.0, "k", "a")], columns)))
+    store.append(datasets.to_forecast_schema(spark.createDataFrame([(2, None, None, "a"), (1, 1.0, "K", "a")], columns)))
+    large = store.current().files[0]
+    assert {r.source_uri: r.removed for r in upkeep.tidy(store, target_bytes=1).collect()} == {"a": 3, "b": 1}
+    kept = sorted((r.dataDate, str(r.value).strip("-"), r.units) for r in store.table().collect())
+    assert kept == [(1, "1.0", "K"), (1, "1.0", "k"), (2, "None", None), (2, "nan", None), (3, "0.0", "K")]
+    # With files that count as large, only those that lose rows are rewritten.
+    assert large in store.current().files
+    assert upkeep.tidy(store).count() == 0 and len(store.current().files) == 1
+    number = store.current().number
+    assert upkeep.tidy(store).count() == 0 and store.current().number == number
+    assert store.table().count() == 5
