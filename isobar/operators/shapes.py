@@ -2,20 +2,28 @@
 
 Footprints are polygons in Web Mercator metres (ring 0 the shell, the rest holes).
 Membership is computed on scanlines: each distinct y is joined to the polygon edges
-that span it, through a y-band equi-join, and they are gathered in one row per y. A
-point then looks up its row. Crossings to the right of the point give the parity; the
-boundary counts as inside a shell and as outside a hole's interior.
+that span it, through a y-band equi-join, and what lies inside on that line is worked out
+once, as a few sorted stretches. A point then only looks for a stretch that holds it, and
+a pixel adds up the lengths that it shares with them. The boundary counts as inside a
+shell and as outside a hole's interior.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import sys
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from isobar import session
 from isobar.functions import geo
 from isobar.operators.common import spread
 
@@ -76,25 +84,102 @@ def _edge_bands(edges: DataFrame) -> DataFrame:
     )
 
 
-def scanlines(ys: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each distinct ``y``, the polygons it meets and where their rings cross it.
+def _held(x: np.ndarray, a: np.ndarray, b: np.ndarray, crosses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each x lies inside a ring by parity of its crossings, and whether it lies on the ring."""
+    right = np.sort(a[crosses])
+    odd = (len(right) - np.searchsorted(right, x, side="right")) % 2 == 1
+    on = np.searchsorted(np.sort(a), x, side="right") > np.searchsorted(np.sort(b), x, side="left")
+    return odd, on
 
-    One row per y: ``polygons`` holds (shape, rings), a ring its (hole, edges), and an
-    edge the stretch (a, b) that it covers on the line and whether it crosses the line.
+
+def _footprint(name: str, inside: dict[str, np.ndarray], x: np.ndarray, y: float) -> np.ndarray:
+    """Where a named footprint lies, from where its shapes do."""
+    nowhere = np.zeros(len(x), dtype=bool)
+    if "+" in name:
+        return reduce(or_, [_footprint(part, inside, x, y) for part in name.split("+")])
+    if name == "land":
+        return inside.get("land", nowhere) & ~inside.get("lakes", nowhere)
+    if name == "euro":
+        (west, east), (south, north) = _euro_metres()
+        return inside.get("europe", nowhere) & (x >= west) & (x <= east) & (south <= y <= north)
+    return inside.get(name, nowhere)
+
+
+def _euro_metres() -> tuple[tuple[float, float], tuple[float, float]]:
+    south, north, west, east = EURO_BOX
+    up = [geo.EARTH_RADIUS * math.asinh(math.tan(math.radians(latitude))) for latitude in (south, north)]
+    return tuple(geo.EARTH_RADIUS * math.radians(longitude) for longitude in (west, east)), tuple(up)
+
+
+def line_stretches(y: float, edges: dict[str, np.ndarray], footprints: Sequence[str] | None) -> list[dict]:
+    """What lies inside on one line: stretches of each shape, or of each named footprint.
+
+    Between two neighbouring ends of edges nothing changes, so each end and each gap is
+    tested once.
     """
+    ends = [edges["a"], edges["b"], *([np.array(_euro_metres()[0])] if footprints else [])]
+    ends = np.unique(np.concatenate(ends))
+    x = np.empty(2 * len(ends) - 1)
+    x[::2], x[1::2] = ends, (ends[:-1] + ends[1:]) / 2
+    inside: dict[str, np.ndarray] = {}
+    keys = np.stack([edges["polygon"], edges["ring"]])
+    for shape in np.unique(edges["shape"]):
+        own = edges["shape"] == shape
+        found = np.zeros(len(x), dtype=bool)
+        for polygon in np.unique(keys[0, own]):
+            shell, hole = np.zeros(len(x), dtype=bool), np.zeros(len(x), dtype=bool)
+            for ring in np.unique(keys[1, own & (keys[0] == polygon)]):
+                rows = own & (keys[0] == polygon) & (keys[1] == ring)
+                odd, on = _held(x, edges["a"][rows], edges["b"][rows], edges["crosses"][rows])
+                if ring:
+                    hole |= odd & ~on
+                else:
+                    shell |= odd | on
+            found |= shell & ~hole
+        inside[str(shape)] = found
+    named = inside if footprints is None else {name: _footprint(name, inside, x, y) for name in footprints}
+    out = []
+    for name, held in named.items():
+        turns = np.flatnonzero(np.diff(np.concatenate(([0], held.astype(np.int8), [0]))))
+        for first, last in zip(turns[::2].tolist(), (turns[1::2] - 1).tolist()):
+            # Even places are ends of edges, odd ones the gaps between them.
+            out.append({
+                "shape": name, "low": float(ends[first // 2]), "high": float(ends[(last + 1) // 2]),
+                "with_low": first % 2 == 0, "with_high": last % 2 == 0,
+            })
+    return out
+
+
+STRETCHES = "array<struct<shape: string, low: double, high: double, with_low: boolean, with_high: boolean>>"
+
+
+def scanlines(ys: DataFrame, edges: DataFrame, footprints: Sequence[str] | None = None) -> DataFrame:
+    """For each distinct ``y`` that meets a polygon, the ``stretches`` that lie inside on that line."""
     rows = ys.select("y").distinct().withColumn("band", _band(F.col("y")))
     spans = rows.join(_edge_bands(edges), "band").filter((F.col("ymin") <= F.col("y")) & (F.col("y") <= F.col("ymax")))
     flat = F.col("y1") == F.col("y2")
     at = F.col("x1") + (F.col("y") - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
     edge = F.struct(
+        "shape", F.col("polygon").cast("int").alias("polygon"), F.col("ring").cast("int").alias("ring"),
         F.when(flat, F.least("x1", "x2")).otherwise(at).alias("a"),
         F.when(flat, F.greatest("x1", "x2")).otherwise(at).alias("b"),
         (~flat & ((F.col("y1") > F.col("y")) != (F.col("y2") > F.col("y")))).alias("crosses"),
     )
-    rings = spans.groupBy("y", "shape", "polygon", "ring").agg(F.collect_list(edge).alias("edges"))
-    ring = F.struct((F.col("ring") > 0).alias("hole"), "edges")
-    polygons = rings.groupBy("y", "shape", "polygon").agg(F.collect_list(ring).alias("rings"))
-    return polygons.groupBy("y").agg(F.collect_list(F.struct("shape", "rings")).alias("polygons"))
+    lines = spans.groupBy("y").agg(F.collect_list(edge).alias("edges"))
+    session.ship_by_value(sys.modules[__name__])
+    schema = f"y double, stretches {STRETCHES}"
+    kind = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, ys = batch.column("edges"), batch.column("y").to_pylist()
+            flat, starts = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            columns = {f.name: flat.field(f.name).to_numpy(zero_copy_only=False) for f in flat.type}
+            columns["shape"] = columns["shape"].astype(str)
+            found = [line_stretches(y, {n: v[i:j] for n, v in columns.items()}, footprints) for y, i, j in zip(ys, starts, starts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(ys, kind.types[0]), pa.array(found, kind.types[1])], schema=kind)
+
+    return lines.mapInArrow(run, schema)
 
 
 def covering_shapes(points: DataFrame, edges: DataFrame) -> DataFrame:
@@ -107,19 +192,31 @@ def covering_shapes(points: DataFrame, edges: DataFrame) -> DataFrame:
     lines = scanlines(points, edges).withColumnRenamed("y", "_line")
     x = F.col("x")
 
-    def odd(ring: Column) -> Column:
-        return F.size(F.filter(ring.edges, lambda e: e.crosses & (e.a > x))) % 2 == 1
+    def holds(s: Column) -> Column:
+        return ((s.low < x) | (s.with_low & (s.low == x))) & ((x < s.high) | (s.with_high & (s.high == x)))
+
+    names = F.array_distinct(F.transform(F.filter("stretches", holds), lambda s: s.shape))
+    found = points.join(lines, F.col("y") == F.col("_line"), "left")
+    return found.withColumn("shapes", F.coalesce(names, F.array().cast("array<string>"))).drop("_line", "stretches")
 
-    def on(ring: Column) -> Column:
-        return F.exists(ring.edges, lambda e: (e.a <= x) & (x <= e.b))
 
-    def holds(polygon: Column) -> Column:
-        shell = F.exists(polygon.rings, lambda r: ~r.hole & (odd(r) | on(r)))
-        return shell & ~F.exists(polygon.rings, lambda r: r.hole & odd(r) & ~on(r))
+def pixel_coverage(lines: DataFrame, edges: DataFrame, keys: Sequence[str], footprints: Sequence[str]) -> DataFrame:
+    """The share of each pixel that lies in each footprint: ``keys``, ``shape``, ``col`` and ``share``.
 
-    names = F.array_distinct(F.transform(F.filter("polygons", holds), lambda p: p.shape))
-    found = points.join(lines, F.col("y") == F.col("_line"), "left")
-    return found.withColumn("shapes", F.coalesce(names, F.array().cast("array<string>"))).drop("_line", "polygons")
+    ``lines`` holds, for each row of pixels, some lines ``y`` through it, and with them
+    its ``n`` pixels between ``x0`` and ``x1``. Lengths are exact along each line.
+    """
+    found = lines.join(scanlines(lines, edges, footprints).withColumnRenamed("y", "_line"), F.col("y") == F.col("_line"), "left")
+    rows = found.groupBy(*keys).agg(
+        F.flatten(F.collect_list("stretches")).alias("stretches"), F.count("*").alias("lines"), *[F.any_value(c).alias(c) for c in ("n", "x0", "x1")]
+    )
+    pixels = rows.withColumn("shape", F.explode(F.array(*[F.lit(f) for f in footprints])))
+    pixels = pixels.withColumn("stretches", F.filter("stretches", lambda s: s.shape == F.col("shape")))
+    pixels = pixels.withColumn("col", F.explode(F.sequence(F.lit(0), F.col("n").cast("int") - 1)))
+    width = (F.col("x1") - F.col("x0")) / F.col("n")
+    left, right = F.col("x0") + F.col("col") * width, F.col("x0") + (F.col("col") + 1) * width
+    length = F.aggregate("stretches", F.lit(0.0), lambda total, s: total + F.greatest(F.lit(0.0), F.least(s.high, right) - F.greatest(s.low, left)))
+    return pixels.select(*keys, "shape", "col", F.least(F.lit(1.0), length / width / F.col("lines")).alias("share"))
 
 
 def grid_cells(df: DataFrame, group: str = "grid_name") -> DataFrame:

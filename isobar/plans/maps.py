@@ -169,20 +169,11 @@ def point_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_fraction(spark: SparkSession, root: str, footprints: tuple[str, ...] = RANGE_FOOTPRINTS) -> DataFrame:
-    """0-255 coverage of each projected pixel by each footprint, from 4×4 supersampling."""
+    """0-255 coverage of each projected pixel by each footprint, for smooth edges."""
     gr = GridRaster(spark, root)
-    heights = raster.raster_rows(gr.lattice).select(GRID, "nx", "H")
-    samples = raster.coverage_samples(gr.extent, heights)
-    keys = [GRID, "prow", "pcol", "sub"]
-    inside = shapes.footprint_cells(samples, read_shapes(spark, root), keys, footprints)
-    per_pixel = inside.groupBy(GRID, "shape", "prow", "pcol").agg(F.count(F.lit(1)).alias("k"))
-    pixels = samples.select(GRID, "prow", "pcol").distinct().withColumn(
-        "shape", F.explode(F.array(*[F.lit(s) for s in footprints]))
-    )
-    out = pixels.join(per_pixel, [GRID, "shape", "prow", "pcol"], "left")
-    n = raster.COVERAGE_SUPERSAMPLE ** 2
-    cov = F.round(F.coalesce("k", F.lit(0)) * 255.0 / n).cast("int")
-    return out.select(GRID, "shape", F.col("prow").alias("row"), F.col("pcol").alias("col"), cov.alias("coverage"))
+    lines = raster.coverage_lines(gr.extent, raster.raster_rows(gr.lattice).select(GRID, "nx", "H"))
+    covered = shapes.pixel_coverage(lines, shapes.polygon_edges(read_shapes(spark, root)), [GRID, "row"], footprints)
+    return covered.select(GRID, "shape", "row", "col", F.round(F.col("share") * 255).cast("int").alias("coverage"))
 
 
 def map_frames(spark: SparkSession, root: str) -> DataFrame:

@@ -76,3 +76,22 @@ def test_units_and_keys(spark):
     assert got[1].m is None and got[2].m is None and got[2].d is None
     assert paths.select(keys.schema_key(keys.object_key("p")).alias("k")).first().k == "x/param=2t"
     assert F is not None
+
+
+def test_pixel_coverage_equals_supersampling(spark):
+    land = [[(0, 0), (9, 1), (8, 7), (1, 9), (0, 0)], [(3, 3), (6, 3), (6, 6), (3, 6), (3, 3)]]
+    lake, other = [(1, 1), (2.5, 1), (2.5, 2.5), (1, 2.5), (1, 1)], [(7, 0), (10, 0), (10, 4), (7, 4), (7, 0)]
+    polys = spark.createDataFrame([("land", 0, [_ring(r) for r in land]), ("lakes", 0, [_ring(lake)]), ("us48", 0, [_ring(other)]), ("europe", 0, [_ring(land[1])])], SHAPES)
+    per_row, n = 16, 5
+    ys = [(row, 2.0 * (row + (k + 0.5) / per_row)) for row in range(5) for k in range(per_row)]
+    lines = spark.createDataFrame([(row, y, n, 0.0, 10.0) for row, y in ys], "row int, y double, n int, x0 double, x1 double")
+    got = {(r.shape, r.row, r.col): r.share for r in shapes.pixel_coverage(lines, shapes.polygon_edges(polys), ["row"], ("land", "us48+europe")).collect()}
+    inside = lambda x, y, ring: any(_inside_ring(x, y, ring))
+    tests = {
+        "land": lambda x, y: inside(x, y, land[0]) and not inside(x, y, land[1]) and not inside(x, y, lake),
+        "us48+europe": lambda x, y: inside(x, y, other) or inside(x, y, land[1]),
+    }
+    assert len(got) == 2 * 25
+    for (shape, row, col), share in got.items():
+        samples = [tests[shape](2 * (col + (i + 0.5) / 64), y) for r, y in ys if r == row for i in range(64)]
+        assert abs(share - sum(samples) / len(samples)) < 0.02, (shape, row, col)
