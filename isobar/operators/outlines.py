@@ -6,10 +6,18 @@ the shell and the rest holes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from isobar import session
 from isobar.functions import geo
+from isobar.operators import clipping
 from isobar.operators.common import require
 
 # The contiguous states have FIPS codes up to 56, without Alaska and Hawaii; with the
@@ -54,11 +62,53 @@ def _meets(box: tuple[float, float, float, float]) -> Column:
     return (F.col("north") >= south) & (F.col("south") <= north) & (F.col("east") >= west) & (F.col("west") <= east)
 
 
+def european(code: str) -> Column:
+    """Whether a country is on the Europe map."""
+    return (F.col("continent") == "Europe") | F.col(code).isin(*EXTRA_EUROPEAN)
+
+
+def cut_outlines(outlines: DataFrame, code: str, box: tuple[float, float, float, float]) -> DataFrame:
+    """(code, area, rings) of what is left of each outline polygon inside a box, in degrees."""
+    polygons = outlines.select(F.col(code).alias("code"), F.explode("parts").alias("rings"))
+    polygons = polygons.filter(F.size("rings") > 0).filter(F.size(F.col("rings")[0]) > 3)
+    schema = "code string, area double, rings array<array<struct<lon: double, lat: double>>>"
+    kind = to_arrow_schema(StructType.fromDDL(schema))
+    session.ship_by_value(clipping, sys.modules[__name__])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = []
+            for row in batch.to_pylist():
+                polygon = [[(p["lon"], p["lat"]) for p in ring] for ring in row["rings"] if len(ring) > 3]
+                for area, rings in clipping.cut_to_box(polygon, box):
+                    left.append({"code": row["code"], "area": area, "rings": [[{"lon": x, "lat": y} for x, y in ring] for ring in rings]})
+            yield pa.RecordBatch.from_pylist(left, schema=kind)
+
+    return polygons.mapInArrow(run, schema)
+
+
+def country_windows(countries: DataFrame, box: tuple[float, float, float, float] = geo.MAP_WINDOWS["europe"]) -> DataFrame:
+    """Each European country as it shows in a map window: area, extent and projected polygons.
+
+    An error if no country reaches into the window.
+    """
+    left = session.save(cut_outlines(countries.filter(european("country_code")), "country_code", box), "outlines")
+    require(not left.isEmpty(), "no country reaches into the map window")
+    shell = F.col("rings")[0]
+    metres = F.transform("rings", lambda ring: F.transform(
+        ring, lambda p: F.struct(F.bround(geo.mercator_x(p.lon), 1).alias("x"), F.bround(geo.mercator_y(p.lat), 1).alias("y"))
+    ))
+    return left.groupBy(F.col("code").alias("country_code")).agg(
+        F.sum("area").alias("area"), F.min(F.array_min(shell.lon)).alias("west"), F.max(F.array_max(shell.lon)).alias("east"),
+        F.min(F.array_min(shell.lat)).alias("south"), F.max(F.array_max(shell.lat)).alias("north"), F.collect_list(metres).alias("parts"),
+    )
+
+
 def region_outlines(states: DataFrame, countries: DataFrame) -> DataFrame:
     """(region, role, code, part, area_deg2, rings) of all outline parts on the maps.
 
     Role 'region' marks the parts that form us48 (the contiguous states, an error unless
-    all are there) and europe (its countries' parts that reach into the map window).
+    all are there) and europe (what its countries show in the map window, cut to it).
     Role 'context' marks land shown around us48: other countries, and parts of the USA
     whose box stays clear of the map, specks left out.
     """
@@ -68,8 +118,10 @@ def region_outlines(states: DataFrame, countries: DataFrame) -> DataFrame:
     us48 = _parts(contiguous, "state_code").withColumns({"region": F.lit("us48"), "role": F.lit("region")})
 
     land = _parts(countries, "country_code", "continent")
-    european = (F.col("continent") == "Europe") | F.col("code").isin(*EXTRA_EUROPEAN)
-    europe = land.filter(european & _meets(geo.MAP_WINDOWS["europe"])).withColumns({"region": F.lit("europe"), "role": F.lit("region")})
+    europe = cut_outlines(countries.filter(european("country_code")), "country_code", geo.MAP_WINDOWS["europe"])
+    order = Window.partitionBy("code").orderBy("area", F.to_json("rings"))
+    europe = europe.select("code", F.col("area").alias("area_deg2"), "rings", (F.row_number().over(order) - 1).alias("part"))
+    europe = europe.withColumns({"region": F.lit("europe"), "role": F.lit("region")})
     around = (F.col("code") != "USA") | ~_meets(US48_SURROUNDINGS)
     context = land.filter(around & (F.col("area_deg2") >= MIN_PART_AREA_DEG2)).withColumns({"region": F.lit("us48"), "role": F.lit("context")})
     columns = ["region", "role", "code", "part", "area_deg2", "rings"]

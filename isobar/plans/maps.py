@@ -36,6 +36,12 @@ def select_boundaries(spark: SparkSession, root: str) -> DataFrame:
     return outlines.region_outlines(states, countries)
 
 
+def europe_outlines(spark: SparkSession, root: str) -> DataFrame:
+    """The outlines of Europe's countries, cut to the forecast window and projected."""
+    session.configure(spark)
+    return outlines.country_windows(datasets.read_table(spark, root, "country_outlines"))
+
+
 def footprint_areas(spark: SparkSession, root: str) -> DataFrame:
     """Each footprint polygon's area, and whether it is large enough to draw as context."""
     areas = shapes.polygon_areas(read_shapes(spark, root))
