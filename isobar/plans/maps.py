@@ -116,6 +116,7 @@ class GridRaster:
         self.lattice = session.save(grid.grid_lattice(self.rows), "lattice")
         self.frames = raster.frame_times(self.rows)
         obs = self.rows.join(self.frames, [GRID, "instant"]).select(GRID, "t", "latitude", "longitude", "value")
+        self.observed = raster.lattice_positions(obs, self.lattice).select(GRID, "t", "y", "x", F.col("value").cast("float").alias("value"))
         self.dense = raster.dense_grid(obs, self.lattice, self.frames)
         extent = grid.grid_extent(self.lattice)
         self.extent = extent
@@ -163,7 +164,8 @@ def point_lookup(spark: SparkSession, root: str) -> DataFrame:
     p = p.withColumn("_use", F.coalesce(inside & F.col("t").isNotNull(), F.lit(False)))
     rows = gr.resample.select(GRID, "row", F.col("source_row").alias("y"))
     p = p.join(rows, [GRID, "row"], "left")
-    vals = gr.dense.select(GRID, "t", "y", "x", F.col("value").alias("_v"))
+    # Probes meet the observed cells alone; a cell without one has no data anyway.
+    vals = gr.observed.withColumnRenamed("value", "_v")
     p = p.join(vals, [GRID, "t", "y", "x"], "left")
     p = p.join(gr.units.select(GRID, "units"), GRID, "left")
     value = F.when(F.col("_use"), F.col("_v"))
