@@ -8,6 +8,10 @@ and is dropped from the others. Lines of templates with few constant words, such
 short sentences and rows of numbers, may say different things: they recur only as the
 same words.
 
+Lines of fewer than ``BLOCK_WORDS`` words, such as ``}`` or "Yes.", are ordinary text that
+many documents share. They go only inside a recurring passage: with the lines before and
+after them, or the document's edge, and at least one longer line.
+
 A document made up of recurring lines alone, such as a copy, is left without words.
 Null texts stay null; lines without words are never dropped. Documents without an id
 count as one document.
@@ -17,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm import words
@@ -25,6 +29,8 @@ from isobar.llm.tables import filled_text, map_batches
 from isobar.session import save
 
 LEADING_WORDS = 3
+#: Words from which a line that recurs is dropped wherever it stands.
+BLOCK_WORDS = 8
 #: Share of positions in which a line must agree with a template.
 LEAST_ALIKE = 0.75
 #: Constant words beyond the leading ones that a template needs for its lines to count as one.
@@ -71,11 +77,15 @@ def read_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
         pa.binary(), len(first), [None, pa.py_buffer((2 * np.append(first, len(line))).astype(np.int32)), pa.py_buffer(codes)]
     )
     taken = batch.select(["doc_id", "doc_key"]).take(pa.array(owner))
+    # Places among the lines with words, and where a document's last one is.
+    place = np.arange(len(first)) - np.searchsorted(owner, owner)
+    last = np.append(owner[1:] != owner[:-1], True)[: len(first)]
     return pa.RecordBatch.from_arrays(
         [*taken.columns, pa.array((line[first] - breaks[bounds[:-1]][owner]).astype(np.int32)),
+         pa.array(place.astype(np.int32)), pa.array(last), pa.array(n < BLOCK_WORDS),
          pa.array(words.mix(leaf).view(np.int64)), pa.array(words.mix(whole).view(np.int64)),
          pa.array(words.mix(exact).view(np.int64), mask=exact == whole), pa.array(constant, pa.int32()), coded],
-        ["doc_id", "doc_key", "line", "leaf", "whole", "exact", "constant", "codes"],
+        ["doc_id", "doc_key", "line", "place", "last", "short", "leaf", "whole", "exact", "constant", "codes"],
     )
 
 
@@ -138,7 +148,7 @@ def _templates(lines: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Lines to drop, as one array of line numbers (from 0) for each ``doc_key`` that has any."""
     keyed = docs.select("doc_id", "doc_key", "text")
-    schema = "doc_id long, doc_key long, line int, leaf long, whole long, exact long, constant int, codes binary"
+    schema = "doc_id long, doc_key long, line int, place int, last boolean, short boolean, leaf long, whole long, exact long, constant int, codes binary"
     lines = save(map_batches(keyed, read_lines, schema), "lines")
     known = lines.groupBy("leaf", "whole", "exact").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.any_value("constant").alias("own_constant")
@@ -151,8 +161,18 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     )
     spread = known.groupBy("leaf", "general", "same").agg(F.min("first_id").alias("home"), F.max("last_id").alias("last")).where("home < last")
     recurring = known.join(spread, ["leaf", "general", "same"]).select("exact", "home")
-    marked = lines.select("doc_id", "doc_key", "line", exact.alias("exact")).join(recurring, "exact").where("doc_id != home")
-    return marked.groupBy("doc_key").agg(F.collect_set("line").alias("dropped"))
+    at = F.struct("place", "line", "last", "short").alias("at")
+    marked = lines.select("doc_id", "doc_key", at, exact.alias("exact")).join(recurring, "exact").where("doc_id != home")
+    found = marked.groupBy("doc_key").agg(F.sort_array(F.collect_set("at")).alias("found"))
+    # Along a passage of lines that all recur, place and index grow together.
+    passages = F.array_compact(F.transform("found", lambda m, i: F.when(~m.short, m.place - i)))
+    found = found.withColumn("passages", F.array_distinct(passages)).where(F.size("passages") > 0)
+
+    def enclosed(m: Column, i: Column) -> Column:
+        before, after = F.get("found", i - 1).place == m.place - 1, F.get("found", i + 1).place == m.place + 1
+        return F.array_contains("passages", m.place - i) & ((m.place == 0) | F.coalesce(before, F.lit(False))) & (m.last | F.coalesce(after, F.lit(False)))
+
+    return found.select("doc_key", F.filter("found", lambda m, i: ~m.short | enclosed(m, i)).line.alias("dropped"))
 
 
 def drop_recurring(docs: DataFrame) -> DataFrame:

@@ -115,10 +115,27 @@ def test_recurring_lines_are_dropped_from_all_but_the_first(spark):
     assert all(got[i].text == "\n".join(body[i]) and got[i].dropped_lines == 1 for i in range(1, 5))
 
 
-def test_short_and_number_lines_recur_only_as_the_same_words(spark):
-    texts = ["The answer is yes\n12 7 2021 40\nRead more here", "The answer is no\n13 8 1999 41\nRead more here\n12 7 2021 40"]
-    got = {r.doc_id: r.text for r in lines.drop_recurring(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert got == {0: texts[0], 1: "The answer is no\n13 8 1999 41"}
+def cleaned(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.text for r in lines.drop_recurring(frame).collect()}
+
+
+def test_number_lines_recur_only_as_the_same_words(spark):
+    row, other = "12 7 2021 40 12 7 2021 40", "13 8 1999 41 13 8 1999 41"
+    texts = [f"The first of these texts\n{row}\nends here", f"The second of these texts\n{other}\n{row}\nstops here"]
+    assert cleaned(spark, texts) == {0: texts[0], 1: f"The second of these texts\n{other}\nstops here"}
+
+
+def test_ordinary_short_lines_stay_outside_recurring_passages(spark):
+    notice = "This program is free software and comes without any warranty at all"
+    code = [f"{notice}\n{{\n  return {name}\n}}\nYes.\nYes." for name in ("one", "two", "three")]
+    assert cleaned(spark, code) == {0: code[0], **{i: code[i].removeprefix(f"{notice}\n") for i in (1, 2)}}
+    dialogue = ["Yes.\nNo.\nI see.", "Yes.\nNo.\nI see.", "I see.\nYes."]
+    assert cleaned(spark, dialogue) == dict(enumerate(dialogue))
+    # Inside a passage, and in a whole copy, short lines go with the others.
+    passage = f"{prose(1, 20)}\n\nSigned\n{prose(2, 20)}"
+    texts = [f"First\n{passage}\nend one", f"Second\n{passage}\nend two", f"First\n{passage}\nend one"]
+    assert cleaned(spark, texts) == {0: texts[0], 1: "Second\n\nend two", 2: ""}
 
 
 def test_secrets_equal_a_plain_search(spark):
