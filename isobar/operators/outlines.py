@@ -10,7 +10,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,10 +68,13 @@ def european(code: str) -> Column:
 
 
 def cut_outlines(outlines: DataFrame, code: str, box: tuple[float, float, float, float]) -> DataFrame:
-    """(code, area, rings) of what is left of each outline polygon inside a box, in degrees."""
-    polygons = outlines.select(F.col(code).alias("code"), F.explode("parts").alias("rings"))
+    """(code, part, area, rings) of what is left of each outline part inside a box, in degrees.
+
+    A part that the box cuts into several gives a row for each.
+    """
+    polygons = outlines.select(F.col(code).alias("code"), F.posexplode("parts").alias("part", "rings"))
     polygons = polygons.filter(F.size("rings") > 0).filter(F.size(F.col("rings")[0]) > 3)
-    schema = "code string, area double, rings array<array<struct<lon: double, lat: double>>>"
+    schema = "code string, part int, area double, rings array<array<struct<lon: double, lat: double>>>"
     kind = to_arrow_schema(StructType.fromDDL(schema))
     session.ship_by_value(clipping, sys.modules[__name__])
 
@@ -81,7 +84,7 @@ def cut_outlines(outlines: DataFrame, code: str, box: tuple[float, float, float,
             for row in batch.to_pylist():
                 polygon = [[(p["lon"], p["lat"]) for p in ring] for ring in row["rings"] if len(ring) > 3]
                 for area, rings in clipping.cut_to_box(polygon, box):
-                    left.append({"code": row["code"], "area": area, "rings": [[{"lon": x, "lat": y} for x, y in ring] for ring in rings]})
+                    left.append({"code": row["code"], "part": row["part"], "area": area, "rings": [[{"lon": x, "lat": y} for x, y in ring] for ring in rings]})
             yield pa.RecordBatch.from_pylist(left, schema=kind)
 
     return polygons.mapInArrow(run, schema)
@@ -119,9 +122,7 @@ def region_outlines(states: DataFrame, countries: DataFrame) -> DataFrame:
 
     land = _parts(countries, "country_code", "continent")
     europe = cut_outlines(countries.filter(european("country_code")), "country_code", geo.MAP_WINDOWS["europe"])
-    order = Window.partitionBy("code").orderBy("area", F.to_json("rings"))
-    europe = europe.select("code", F.col("area").alias("area_deg2"), "rings", (F.row_number().over(order) - 1).alias("part"))
-    europe = europe.withColumns({"region": F.lit("europe"), "role": F.lit("region")})
+    europe = europe.withColumnRenamed("area", "area_deg2").withColumns({"region": F.lit("europe"), "role": F.lit("region")})
     around = (F.col("code") != "USA") | ~_meets(US48_SURROUNDINGS)
     context = land.filter(around & (F.col("area_deg2") >= MIN_PART_AREA_DEG2)).withColumns({"region": F.lit("us48"), "role": F.lit("context")})
     columns = ["region", "role", "code", "part", "area_deg2", "rings"]
