@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar import session
@@ -30,20 +30,29 @@ def region_rows(rows: DataFrame) -> DataFrame:
     ).filter(F.col("valid_time").isNotNull() & (F.col("region") != selection.FALLBACK_AREA))
 
 
+def _require_one_unit(runs: DataFrame) -> None:
+    """Fail if the runs' arrays of unit ``labels`` hold several."""
+    labels = runs.agg(F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels")).first()["labels"]
+    require(len(labels) <= 1, f"forecast rows carry several units: {sorted(labels)}")
+
+
+def _unit_labels():
+    label = F.trim("units")
+    return F.collect_set(F.when(label != "", label)).alias("labels")
+
+
 def newest_runs(rows: DataFrame, count: int = 1) -> DataFrame:
     """The rows of the ``count`` newest cycles of each area and valid time, with ``age`` from 0.
 
     Areas and times with fewer cycles are left out. The choice is made on the few
     distinct cycles, never on grid points. Several units among the chosen are an error.
     """
-    label = F.trim("units")
-    runs = rows.groupBy(*FRAME, "run").agg(F.collect_set(F.when(label != "", label)).alias("labels"))
+    runs = rows.groupBy(*FRAME, "run").agg(_unit_labels())
     newest = F.slice(F.sort_array(F.collect_list(F.struct("run", "labels")), asc=False), 1, count)
     chosen = runs.groupBy(*FRAME).agg(newest.alias("_runs")).filter(F.size("_runs") == count)
     # Saved, the few chosen cycles have a known size, so that the join can broadcast them.
     chosen = session.save(chosen.select(*FRAME, F.posexplode("_runs").alias("age", "_run")), "newest-runs")
-    labels = chosen.agg(F.array_distinct(F.flatten(F.collect_set("_run.labels"))).alias("labels")).first()["labels"]
-    require(len(labels) <= 1, f"forecast rows carry several units: {sorted(labels)}")
+    _require_one_unit(chosen.select("_run.labels"))
     return rows.join(chosen.select(*FRAME, F.col("_run.run").alias("run"), "age"), [*FRAME, "run"])
 
 
@@ -91,6 +100,38 @@ def revise(rows: DataFrame) -> DataFrame:
     )
 
 
+def lead_time_error(rows: DataFrame) -> DataFrame:
+    """How far ensemble means at each lead time were from the last forecast for the same time.
+
+    Each older cycle is compared with the newest one of its area and valid time, at the
+    cells where both have a value. Cells are weighted by area.
+    """
+    rows = rows.filter(_instant("run").isNotNull())
+    frames = rows.groupBy(*FRAME, "run").agg(_unit_labels()).groupBy(*FRAME).agg(
+        F.max("run").alias("newest"), F.count("*").alias("runs"), F.array_distinct(F.flatten(F.collect_list("labels"))).alias("labels")
+    )
+    # Saved, the few frames with something to compare have a known size.
+    frames = session.save(frames.filter("runs > 1"), "compared-runs")
+    _require_one_unit(frames)
+    compared = rows.join(frames.select(*FRAME, "newest"), FRAME)
+    means = member_values(compared, "run", "newest").groupBy(*CELL, "run", "newest").agg(F.avg("value").alias("value"))
+    last = F.max(F.when(F.col("run") == F.col("newest"), F.col("value"))).over(Window.partitionBy(*CELL))
+    errors = means.withColumn("error", F.col("value") - last).filter("run != newest and error is not null")
+    weight, error = F.cos(F.radians("latitude")), F.col("error")
+    pairs = errors.groupBy(*FRAME, "run", "newest").agg(
+        F.count("*").alias("cells"), F.sum(weight).alias("weight"), F.sum(weight * error).alias("sum"),
+        F.sum(weight * F.abs(error)).alias("absolute"), F.sum(weight * error * error).alias("squared"),
+    )
+
+    def hours(run: str):
+        return ((F.unix_timestamp("valid_time") - F.unix_timestamp(_instant(run))) / 3600).cast("double")
+
+    return pairs.groupBy("region", hours("run").alias("lead_hours"), hours("newest").alias("newest_lead_hours")).agg(
+        F.count("*").alias("pairs"), F.sum("cells").alias("cells"), (F.sum("sum") / F.sum("weight")).alias("bias"),
+        (F.sum("absolute") / F.sum("weight")).alias("mae"), F.sqrt(F.sum("squared") / F.sum("weight")).alias("rmse"),
+    )
+
+
 def outlook(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Each area's mean over its footprint, cells weighted by area, and its range over members.
 

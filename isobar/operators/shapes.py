@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from isobar import session
 from isobar.functions import geo
+from isobar.functions.geo import EARTH_RADIUS
 from isobar.operators.common import spread
 
 # Height of the y-bands used to pair point rows with polygon edges, in metres.
@@ -107,8 +108,8 @@ def _footprint(name: str, inside: dict[str, np.ndarray], x: np.ndarray, y: float
 
 def _euro_metres() -> tuple[tuple[float, float], tuple[float, float]]:
     south, north, west, east = EURO_BOX
-    up = [geo.EARTH_RADIUS * math.asinh(math.tan(math.radians(latitude))) for latitude in (south, north)]
-    return tuple(geo.EARTH_RADIUS * math.radians(longitude) for longitude in (west, east)), tuple(up)
+    up = [EARTH_RADIUS * math.asinh(math.tan(math.radians(latitude))) for latitude in (south, north)]
+    return tuple(EARTH_RADIUS * math.radians(longitude) for longitude in (west, east)), tuple(up)
 
 
 def line_stretches(y: float, edges: dict[str, np.ndarray], footprints: Sequence[str] | None) -> list[dict]:

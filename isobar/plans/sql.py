@@ -133,3 +133,72 @@ FORECAST_REVISION = _MEMBER_VALUES + """
 SELECT n.region, n.valid_time, n.latitude, n.longitude, n.cycle, o.cycle AS previous_cycle, n.value, o.value AS previous, n.value - o.value AS change
 FROM means n JOIN means o USING (region, valid_time, latitude, longitude) WHERE n.age = 1 AND o.age = 2
 """
+
+# Older cycles against the newest one for the same area and valid time, by lead times.
+LEAD_TIME_ERROR = _MEMBER_VALUES + """
+, means AS (
+  SELECT region, valid_time, latitude, longitude, cycle, age, avg(value) AS value FROM member_values GROUP BY ALL
+), errors AS (
+  SELECT region, valid_time, o.cycle, date_diff('minute', o.cycle, valid_time) / 60 AS lead_hours,
+         date_diff('minute', n.cycle, valid_time) / 60 AS newest_lead_hours, cos(radians(latitude)) AS w, o.value - n.value AS e
+  FROM means n JOIN means o USING (region, valid_time, latitude, longitude) WHERE n.age = 1 AND o.age > 1
+)
+SELECT region, lead_hours, newest_lead_hours, count(DISTINCT (valid_time, cycle)) AS pairs, count(*) AS cells,
+       sum(w * e) / sum(w) AS bias, sum(w * abs(e)) / sum(w) AS mae, sqrt(sum(w * e * e) / sum(w)) AS rmse
+FROM errors GROUP BY region, lead_hours, newest_lead_hours
+"""
+
+# Runs of an area's valid times at which at least half of a cell's members are below 0 °C.
+FREEZE_SPELLS = _MEMBER_VALUES + """
+, cells AS (
+  SELECT region, valid_time, latitude, longitude, 2 * count(*) FILTER (value < 273.15) >= count(*) AS freezes, min(value) AS lowest
+  FROM member_values WHERE age = 1 GROUP BY ALL
+), numbered AS (
+  SELECT *, dense_rank() OVER (PARTITION BY region ORDER BY valid_time) AS n FROM cells
+), spells AS (
+  SELECT *, n - row_number() OVER (PARTITION BY region, latitude, longitude ORDER BY n) AS spell FROM numbered WHERE freezes
+)
+SELECT region, latitude, longitude, min(valid_time) AS first_time, max(valid_time) AS last_time, count(*) AS times, min(lowest) AS lowest
+FROM spells GROUP BY region, latitude, longitude, spell
+"""
+
+# Every place against every cell of its area and valid time.
+PLACE_FORECAST = _MEMBER_VALUES + """
+, cells AS (
+  SELECT region, valid_time, latitude, longitude, count(*) AS members, avg(value) AS mean, min(value) AS low, max(value) AS high
+  FROM member_values WHERE age = 1 GROUP BY ALL
+), located AS (
+  SELECT place_id, name, shape AS region, degrees(atan(sinh(y / 6378137))) AS lat, degrees(x / 6378137) AS lon FROM places
+), measured AS (
+  SELECT *, 2 * 6378.137 * asin(sqrt(sin(radians(latitude - lat) / 2) ^ 2
+            + cos(radians(lat)) * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ^ 2)) AS distance_km
+  FROM located JOIN cells USING (region)
+)
+SELECT place_id, name, valid_time, latitude, longitude, distance_km, members, mean, low, high FROM measured
+QUALIFY row_number() OVER (PARTITION BY place_id, valid_time ORDER BY round(distance_km, 6), latitude, longitude) = 1
+"""
+
+# Each quarter degree between the grid lines on either side of it.
+REGRID_FORECAST = _MEMBER_VALUES + """
+, cells AS (
+  SELECT region, valid_time, latitude, longitude, avg(value) AS v FROM member_values WHERE age = 1 GROUP BY ALL
+), windows(region, south, north, west, east) AS (VALUES ('us48', 24, 50, -125, -66), ('europe', 34, 72, -25, 60)),
+steps AS (SELECT unnest(range(-720, 721)) * 0.25::DOUBLE AS t),
+rows_between AS (
+  SELECT region, valid_time, t AS lat, max(latitude) FILTER (latitude <= t) AS s, min(latitude) FILTER (latitude >= t) AS n
+  FROM (SELECT DISTINCT region, valid_time, latitude FROM cells) JOIN windows USING (region) JOIN steps ON t BETWEEN south AND north GROUP BY ALL
+), columns_between AS (
+  SELECT region, valid_time, t AS lon, max(longitude) FILTER (longitude <= t) AS w, min(longitude) FILTER (longitude >= t) AS e
+  FROM (SELECT DISTINCT region, valid_time, longitude FROM cells) JOIN windows USING (region) JOIN steps ON t BETWEEN west AND east GROUP BY ALL
+), shares AS (
+  SELECT *, CASE WHEN n > s THEN (lat - s) / (n - s) ELSE 0 END AS up, CASE WHEN e > w THEN (lon - w) / (e - w) ELSE 0 END AS along
+  FROM rows_between JOIN columns_between USING (region, valid_time)
+)
+SELECT p.region, p.valid_time, lat AS latitude, lon AS longitude,
+       (sw.v * (1 - along) + se.v * along) * (1 - up) + (nw.v * (1 - along) + ne.v * along) * up AS value
+FROM shares p
+JOIN cells sw ON (sw.region, sw.valid_time, sw.latitude, sw.longitude) = (p.region, p.valid_time, s, w)
+JOIN cells se ON (se.region, se.valid_time, se.latitude, se.longitude) = (p.region, p.valid_time, s, e)
+JOIN cells nw ON (nw.region, nw.valid_time, nw.latitude, nw.longitude) = (p.region, p.valid_time, n, w)
+JOIN cells ne ON (ne.region, ne.valid_time, ne.latitude, ne.longitude) = (p.region, p.valid_time, n, e)
+"""

@@ -3,11 +3,12 @@
 import math
 
 import duckdb
+import numpy as np
 import pytest
 
 from isobar.plans import ensembles, forecast, grids, objects, sql
 
-TABLES = ["hourly_points", "seasonal_points", "map_grid", "lake_objects"]
+TABLES = ["hourly_points", "seasonal_points", "map_grid", "lake_objects", "places"]
 
 CASES = {
     "forecast_catalog": (forecast.forecast_catalog, sql.FORECAST_CATALOG),
@@ -23,6 +24,9 @@ CASES = {
     "lineage": (objects.lineage, sql.LINEAGE),
     "ensemble_summary": (ensembles.ensemble_summary, sql.ENSEMBLE_SUMMARY),
     "forecast_revision": (ensembles.forecast_revision, sql.FORECAST_REVISION),
+    "lead_time_error": (ensembles.lead_time_error, sql.LEAD_TIME_ERROR),
+    "freeze_spells": (ensembles.freeze_spells, sql.FREEZE_SPELLS),
+    "place_forecast": (ensembles.place_forecast, sql.PLACE_FORECAST),
 }
 
 
@@ -55,3 +59,13 @@ def test_job_matches_reference_sql(spark, duck, data_dir, name):
     want = _rows(duck.execute(query).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def test_common_grid_matches_reference_sql(spark, duck, data_dir):
+    """Apart from the others, since interpolated values differ in their last digits."""
+    keys = ["region", "valid_time", "latitude", "longitude"]
+    got = ensembles.regrid_forecast(spark, f"{data_dir}/sf0.001").toPandas().sort_values(keys, ignore_index=True)
+    want = duck.execute(sql.REGRID_FORECAST).df().sort_values(keys, ignore_index=True)
+    assert len(got) == len(want) > 0
+    assert all((got[k] == want[k]).all() for k in keys)
+    assert np.allclose(got["value"], want["value"], rtol=0, atol=1e-9)
