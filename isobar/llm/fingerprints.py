@@ -15,7 +15,9 @@ merged, so repeated rows and equal ids each keep their own fingerprint.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -85,31 +87,42 @@ def likeness(a: Column, b: Column) -> Column:
     return F.lit(1.0) - distance(a, b) / F.lit(float(BITS))
 
 
-def _block_tables(fingerprints: DataFrame, name: str, radius: int, blocks: int) -> DataFrame:
-    """Each fingerprint once for each table, under the blocks that lead there."""
+def _blocks(name: str, blocks: int) -> list[Column]:
     digits = BITS // 4 // blocks
-    block = lambda i: F.substring(F.col(name), i * digits + 1, digits)
-    keys = [
-        F.concat(F.lit(f"{t}:"), *[block(i) for i in chosen])
-        for t, chosen in enumerate(combinations(range(blocks), blocks - radius))
-    ]
-    return fingerprints.select(name, F.explode(F.array(*keys)).alias("block_key"))
+    return [F.substring(name, i * digits + 1, digits) for i in range(blocks)]
+
+
+def _block_tables(fingerprints: DataFrame, name: str, tables: list[tuple[int, ...]], blocks: int) -> DataFrame:
+    """Each fingerprint once for each table, under the blocks that lead there."""
+    cut = _blocks(name, blocks)
+    keys = F.array(*[F.concat(*[cut[i] for i in chosen]) for chosen in tables])
+    return fingerprints.select("*", F.posexplode(keys).alias("block_table", "block_key"))
 
 
 def within_radius(queries: DataFrame, index: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
     """All pairs of a queried and an indexed fingerprint that differ in at most ``radius`` bits.
 
     Both inputs have a ``fingerprint`` column; the result has the distinct pairs
-    (``fingerprint``, ``match``, ``bits``), a fingerprint's match with itself
-    included where it is indexed. ``blocks`` must divide 32 and exceed ``radius``;
-    more blocks make longer keys, hence fewer candidates, in more tables.
+    (``fingerprint``, ``match``, ``bits``) and ``copies``, the rows of the index with the
+    match. A fingerprint's match with itself is included where it is indexed. ``blocks``
+    must divide 32 and exceed ``radius``; more blocks make longer keys, hence fewer
+    candidates, in more tables.
     """
     if not radius < blocks or 32 % blocks:
         raise ValueError("blocks must divide 32 and exceed the radius")
+    tables = list(combinations(range(blocks), blocks - radius))
     asked = queries.select("fingerprint").where("fingerprint is not null").distinct()
-    known = index.select(F.col("fingerprint").alias("match")).where("match is not null").distinct()
-    pairs = _block_tables(asked, "fingerprint", radius, blocks).join(
-        _block_tables(known, "match", radius, blocks), "block_key"
+    known = index.where("fingerprint is not null").groupBy(F.col("fingerprint").alias("match")).agg(F.count("*").alias("copies"))
+    pairs = _block_tables(asked, "fingerprint", tables, blocks).join(
+        _block_tables(known, "match", tables, blocks), ["block_table", "block_key"]
     )
+    # A pair that meets in several tables counts in the first one.
+    agree = [a == b for a, b in zip(_blocks("fingerprint", blocks), _blocks("match", blocks))]
+    first = F.coalesce(*[F.when(reduce(and_, [agree[i] for i in chosen]), F.lit(t)) for t, chosen in enumerate(tables)])
     bits = distance(F.col("fingerprint"), F.col("match"))
-    return pairs.where(bits <= radius).select("fingerprint", "match", bits.alias("bits")).distinct()
+    return pairs.where((bits <= radius) & (first == F.col("block_table"))).select("fingerprint", "match", bits.alias("bits"), "copies")
+
+
+def count_within_radius(queries: DataFrame, index: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
+    """How many rows of the index each queried ``fingerprint`` matches, as ``matches``; those without any are left out."""
+    return within_radius(queries, index, radius, blocks).groupBy("fingerprint").agg(F.sum("copies").alias("matches"))

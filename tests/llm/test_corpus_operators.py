@@ -55,7 +55,11 @@ def test_fingerprint_search_equals_brute_force(spark):
     prints = [f"{x:032x}" for x in {*base, *near}]
     frame = spark.createDataFrame([(p,) for p in prints], "fingerprint string")
     got = {(r.fingerprint, r.match) for r in fingerprints.within_radius(frame, frame, 3, 4).collect()}
-    assert got == {(a, b) for a in prints for b in prints if (int(a, 16) ^ int(b, 16)).bit_count() <= 3}
+    expected = {(a, b) for a in prints for b in prints if (int(a, 16) ^ int(b, 16)).bit_count() <= 3}
+    assert got == expected
+    # In tables led to by several blocks pairs meet more often, but count once; so does each copy.
+    counts = {r.fingerprint: r.matches for r in fingerprints.count_within_radius(frame, frame.union(frame), 3, 8).collect()}
+    assert counts == {p: 2 * sum(a == p for a, _ in expected) for p in prints}
 
 
 def test_fingerprints_keep_rows_and_order_likeness(spark, odd):
