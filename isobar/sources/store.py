@@ -43,8 +43,8 @@ STORE_SCHEMA = StructType(
     list(datasets.FORECAST_SCHEMA.fields) + [StructField(STATUS, StringType()), StructField(CHECKSUM, StringType())]
 )
 LEDGER_SCHEMA = "db_path string, checksum string, seg string"
-#: Where a row was read from: its segment (empty for adopted files) and file.
-SEGMENT, FILE = "_seg", "_file"
+#: Where a row was read from: its segment (empty for adopted files), its file and its place there, from 0.
+SEGMENT, FILE, PLACE = "_seg", "_file", "_place"
 
 
 class _FS:
@@ -138,10 +138,10 @@ class ForecastStore:
     def _read(self, files: list[str]) -> DataFrame:
         """All rows of segments (by id) and files (by path), with where they come from."""
         if not files:
-            return self.spark.createDataFrame([], STORE_SCHEMA).withColumns({SEGMENT: F.lit(""), FILE: F.lit("")})
+            return self.spark.createDataFrame([], STORE_SCHEMA).withColumns({SEGMENT: F.lit(""), FILE: F.lit(""), PLACE: F.lit(0)})
         rows = self.spark.read.schema(STORE_SCHEMA).parquet(*[f if "/" in f else f"{self.data_dir}/seg={f}" for f in files])
         file = F.col("_metadata.file_path")
-        return rows.withColumns({SEGMENT: F.regexp_extract(file, "/seg=([^/]+)/[^/]+$", 1), FILE: file})
+        return rows.withColumns({SEGMENT: F.regexp_extract(file, "/seg=([^/]+)/[^/]+$", 1), FILE: file, PLACE: F.col("_metadata.row_index")})
 
     def ledger_with_segments(self, version: Version | None = None) -> DataFrame:
         v = version or self.current()

@@ -248,3 +248,16 @@ def test_tidy_removes_copies_and_merges_small_files(spark, tmp_path_factory):
     number = store.current().number
     assert upkeep.tidy(store).count() == 0 and store.current().number == number
     assert store.table().count() == 5
+
+
+def test_merging_shares_out_many_small_rows(spark, tmp_path_factory):
+    store = ForecastStore(spark, str(tmp_path_factory.mktemp("shared")))
+    rows = spark.range(0, 800, numPartitions=16).selectExpr("int(id) AS dataDate", "'o' || id % 40 AS source_uri")
+    store.create(datasets.to_forecast_schema(rows))
+    # Copies of rows lie in their own file and in another one.
+    store.append(datasets.to_forecast_schema(rows.where("dataDate < 10").unionByName(rows.where("dataDate < 5")).coalesce(1)))
+    removed = upkeep.tidy(store, target_rows=200)
+    assert {r.source_uri: r.removed for r in removed.collect()} == {f"o{i}": 2 if i < 5 else 1 for i in range(10)}
+    # Few bytes, but too many rows for one task to write.
+    assert 3 <= len(store.file_sizes(store.current())) <= 5
+    assert sorted(r.dataDate for r in store.table().collect()) == list(range(800))
