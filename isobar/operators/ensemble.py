@@ -8,64 +8,105 @@ from pyspark.sql import functions as F
 from isobar import session
 from isobar.functions import geo, times
 from isobar.operators import selection, shapes
-from isobar.operators.common import require
+from isobar.operators.common import require, tasks_for
 from isobar.operators.grid import is_finite
 
 FRAME = ["region", "valid_time"]
 CELL = [*FRAME, "latitude", "longitude"]
+PLACE = ["region", "latitude", "longitude"]
+
+
+def _instant(moment: str):
+    return times.forecast_instant(f"{moment}.date", f"{moment}.clock")
 
 
 def region_rows(rows: DataFrame) -> DataFrame:
-    """Rows inside the map windows with their area, wrapped longitude, valid time and ``run``.
+    """Rows inside the map windows with their area and wrapped longitude.
 
-    ``run`` is the cycle's (date, clock), null clocks being midnight. Rows of no area or
-    without a real valid time are left out.
+    ``valid`` and ``run`` are the (date, clock) of the valid time and of the cycle, null
+    clocks being midnight. Rows of no area are left out. Dates become times only in
+    :func:`messages`, once for each message instead of each grid point.
     """
     labelled = selection.assign_region(selection.crop_to_windows(rows, geo.FORECAST_WINDOWS), geo.FORECAST_WINDOWS)
+
+    def moment(date: str, clock: str):
+        return F.struct(F.col(date).alias("date"), times.clock_or_midnight(clock).alias("clock"))
+
     return labelled.select(
-        "region", times.forecast_instant("validityDate", "validityTime").alias("valid_time"),
-        F.struct(F.col("dataDate").alias("date"), times.clock_or_midnight("dataTime").alias("clock")).alias("run"),
+        "region", moment("validityDate", "validityTime").alias("valid"), moment("dataDate", "dataTime").alias("run"),
         "latitude", geo.wrap_longitude("longitude").alias("longitude"),
         "perturbationNumber", "value", "units", "source_uri",
-    ).filter(F.col("valid_time").isNotNull() & (F.col("region") != selection.FALLBACK_AREA))
+    ).filter(F.col("region") != selection.FALLBACK_AREA)
 
 
-def _require_one_unit(runs: DataFrame) -> None:
-    """Fail if the runs' arrays of unit ``labels`` hold several."""
-    labels = runs.agg(F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels")).first()["labels"]
-    require(len(labels) <= 1, f"forecast rows carry several units: {sorted(labels)}")
+def messages(rows: DataFrame) -> DataFrame:
+    """The few distinct areas, valid times, cycles, sources and units, with their numbers of rows.
+
+    Those without a real valid time are left out.
+    """
+    found = session.save(rows.groupBy("region", "valid", "run", "source_uri", "units").agg(F.count("*").alias("rows")), "messages")
+    found = found.withColumns({"valid_time": _instant("valid"), "cycle": _instant("run")})
+    return found.filter(F.col("valid_time").isNotNull())
 
 
-def _unit_labels():
+def choose_runs(messages: DataFrame, count: int | None = 1, least: int = 1) -> DataFrame:
+    """The messages of the ``count`` newest cycles (default: all) of each area and valid time.
+
+    ``age`` numbers the cycles from 0, the newest, and ``source`` the sources of each in
+    order. Areas and times with fewer than ``least`` cycles are left out. Several units
+    among the chosen are an error.
+    """
+    frame = Window.partitionBy(*FRAME)
+    chosen = messages.withColumn("age", F.dense_rank().over(frame.orderBy(F.desc("run"))) - 1)
+    chosen = chosen.withColumn("_runs", F.max("age").over(frame) + 1).filter(F.col("_runs") >= least)
+    if count is not None:
+        chosen = chosen.filter(F.col("age") < count)
+    source = F.dense_rank().over(Window.partitionBy(*FRAME, "run").orderBy("source_uri"))
+    # Saved, the few chosen messages have a known size, so that the join can broadcast them.
+    chosen = session.save(chosen.withColumn("source", source).drop("_runs"), "chosen-runs")
     label = F.trim("units")
-    return F.collect_set(F.when(label != "", label)).alias("labels")
+    labels = chosen.agg(F.collect_set(F.when(label != "", label)).alias("labels")).first()["labels"]
+    require(len(labels) <= 1, f"forecast rows carry several units: {sorted(labels)}")
+    return chosen
 
 
-def newest_runs(rows: DataFrame, count: int = 1) -> DataFrame:
-    """The rows of the ``count`` newest cycles of each area and valid time, with ``age`` from 0.
+def spot():
+    """A number for each place, by which rows can be spread for windows.
 
-    Areas and times with fewer cycles are left out. The choice is made on the few
-    distinct cycles, never on grid points. Several units among the chosen are an error.
+    Windows compare numbers with fractions in a form of their own, and would otherwise
+    move rows that are already spread by latitude and longitude once more.
     """
-    runs = rows.groupBy(*FRAME, "run").agg(_unit_labels())
-    newest = F.slice(F.sort_array(F.collect_list(F.struct("run", "labels")), asc=False), 1, count)
-    chosen = runs.groupBy(*FRAME).agg(newest.alias("_runs")).filter(F.size("_runs") == count)
-    # Saved, the few chosen cycles have a known size, so that the join can broadcast them.
-    chosen = session.save(chosen.select(*FRAME, F.posexplode("_runs").alias("age", "_run")), "newest-runs")
-    _require_one_unit(chosen.select("_run.labels"))
-    return rows.join(chosen.select(*FRAME, F.col("_run.run").alias("run"), "age"), [*FRAME, "run"])
+    return F.xxhash64(F.col("latitude") + 0.0, F.col("longitude") + 0.0).alias("spot")
+
+
+def rows_of(rows: DataFrame, chosen: DataFrame, *by: str) -> DataFrame:
+    """The rows of the chosen messages with ``valid_time``, ``cycle``, ``age``, ``source`` and ``spot``.
+
+    They are spread by cell, or by other columns, which serves the aggregations that
+    follow as well, over as many tasks as their number asks for.
+    """
+    keys = ["region", "valid", "run", "source_uri"]
+    count = chosen.agg(F.sum("rows")).first()[0] or 0
+    found = chosen.select(*[F.col(k).alias(f"_{k}") for k in keys], "valid_time", "cycle", "age", "source").distinct()
+    met = rows.join(found, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    met = met.select(*CELL, "cycle", "age", "source", "perturbationNumber", "value", spot())
+    return met.repartition(tasks_for(rows.sparkSession, count), *(by or CELL))
+
+
+def newest_runs(rows: DataFrame) -> DataFrame:
+    """The rows of the newest cycle of each area and valid time."""
+    return rows_of(rows, choose_runs(messages(rows)))
 
 
 def member_values(rows: DataFrame, *keys: str) -> DataFrame:
     """One value per cell, member and ``keys``: the greatest finite one of the last source.
 
-    Objects that are stored twice thus count once. Rows are spread by cell, which serves
-    the aggregations over members that follow as well.
+    Objects that are stored twice thus count once.
     """
+    member = [*CELL, *keys, "perturbationNumber"]
     finite = F.when(is_finite(F.col("value")), F.col("value"))
-    last = F.max(F.struct("source_uri", finite.alias("value"))).alias("_last")
-    found = rows.repartition(*CELL).groupBy(*CELL, *keys, "perturbationNumber").agg(last)
-    return found.select(*CELL, *keys, "perturbationNumber", "_last.value").filter(F.col("value").isNotNull())
+    found = rows.groupBy(*member, "source").agg(F.max(finite).alias("value"))
+    return found.groupBy(*member).agg(F.max_by("value", "source").alias("value")).filter(F.col("value").isNotNull())
 
 
 def summarise(rows: DataFrame) -> DataFrame:
@@ -85,19 +126,16 @@ def _instant(run: str):
 
 def revise(rows: DataFrame) -> DataFrame:
     """Change of the cells' ensemble means from the second newest cycle to the newest."""
-    values = member_values(newest_runs(rows, 2), "age", "run")
+    values = member_values(rows_of(rows, choose_runs(messages(rows), 2, least=2)), "age", "cycle")
 
     def of_age(age: int, column: str):
         return F.when(F.col("age") == age, F.col(column))
 
     cells = values.groupBy(*CELL).agg(
-        F.max(of_age(0, "run")).alias("_new"), F.max(of_age(1, "run")).alias("_old"),
+        F.max(of_age(0, "cycle")).alias("cycle"), F.max(of_age(1, "cycle")).alias("previous_cycle"),
         F.avg(of_age(0, "value")).alias("value"), F.avg(of_age(1, "value")).alias("previous"),
     ).filter(F.col("value").isNotNull() & F.col("previous").isNotNull())
-    return cells.select(
-        *CELL, _instant("_new").alias("cycle"), _instant("_old").alias("previous_cycle"),
-        "value", "previous", (F.col("value") - F.col("previous")).alias("change"),
-    )
+    return cells.select(*CELL, "cycle", "previous_cycle", "value", "previous", (F.col("value") - F.col("previous")).alias("change"))
 
 
 def lead_time_error(rows: DataFrame) -> DataFrame:
@@ -106,48 +144,52 @@ def lead_time_error(rows: DataFrame) -> DataFrame:
     Each older cycle is compared with the newest one of its area and valid time, at the
     cells where both have a value. Cells are weighted by area.
     """
-    rows = rows.filter(_instant("run").isNotNull())
-    frames = rows.groupBy(*FRAME, "run").agg(_unit_labels()).groupBy(*FRAME).agg(
-        F.max("run").alias("newest"), F.count("*").alias("runs"), F.array_distinct(F.flatten(F.collect_list("labels"))).alias("labels")
-    )
-    # Saved, the few frames with something to compare have a known size.
-    frames = session.save(frames.filter("runs > 1"), "compared-runs")
-    _require_one_unit(frames)
-    compared = rows.join(frames.select(*FRAME, "newest"), FRAME)
-    means = member_values(compared, "run", "newest").groupBy(*CELL, "run", "newest").agg(F.avg("value").alias("value"))
-    last = F.max(F.when(F.col("run") == F.col("newest"), F.col("value"))).over(Window.partitionBy(*CELL))
-    errors = means.withColumn("error", F.col("value") - last).filter("run != newest and error is not null")
+    chosen = choose_runs(messages(rows).filter(F.col("cycle").isNotNull()), None, least=2)
+    values = member_values(rows_of(rows, chosen, "valid_time", "spot"), "spot", "age", "cycle")
+    means = values.groupBy(*CELL, "spot", "age", "cycle").agg(F.avg("value").alias("value"))
+    last = F.max(F.when(F.col("age") == 0, F.col("value"))).over(Window.partitionBy("spot", *CELL))
+    errors = means.withColumn("error", F.col("value") - last).filter("age > 0 and error is not null")
     weight, error = F.cos(F.radians("latitude")), F.col("error")
-    pairs = errors.groupBy(*FRAME, "run", "newest").agg(
+    pairs = errors.groupBy(*FRAME, "cycle").agg(
         F.count("*").alias("cells"), F.sum(weight).alias("weight"), F.sum(weight * error).alias("sum"),
         F.sum(weight * F.abs(error)).alias("absolute"), F.sum(weight * error * error).alias("squared"),
-    )
+    ).join(chosen.filter("age = 0").select(*FRAME, F.col("cycle").alias("newest")).distinct(), FRAME)
 
     def hours(run: str):
-        return ((F.unix_timestamp("valid_time") - F.unix_timestamp(_instant(run))) / 3600).cast("double")
+        return ((F.unix_timestamp("valid_time") - F.unix_timestamp(run)) / 3600).cast("double")
 
-    return pairs.groupBy("region", hours("run").alias("lead_hours"), hours("newest").alias("newest_lead_hours")).agg(
+    return pairs.groupBy("region", hours("cycle").alias("lead_hours"), hours("newest").alias("newest_lead_hours")).agg(
         F.count("*").alias("pairs"), F.sum("cells").alias("cells"), (F.sum("sum") / F.sum("weight")).alias("bias"),
         (F.sum("absolute") / F.sum("weight")).alias("mae"), F.sqrt(F.sum("squared") / F.sum("weight")).alias("rmse"),
     )
 
 
+def footprint_cells(cells: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct grid cells (``PLACE``) of ``cells`` that lie in their area's footprint.
+
+    A grid has few cells beside its values over all times and members, so that each cell
+    is tested once.
+    """
+    places = session.save(cells.select(*PLACE).filter(F.abs("latitude") < 90).distinct(), "grid-places")
+    points = places.withColumns({"x": geo.mercator_x("longitude"), "y": geo.mercator_y("latitude")})
+    inside = shapes.covering_shapes(points, edges).filter(F.expr("array_contains(shapes, region)"))
+    return session.save(inside.select(*PLACE), "footprint-places")
+
+
 def outlook(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Each area's mean over its footprint, cells weighted by area, and its range over members.
 
     ``edges`` are the footprints' ring edges. Areas and times without a value in the
     footprint stay, with no members and null figures.
     """
-    newest = newest_runs(rows)
-    frames = newest.groupBy(*FRAME).agg(F.max("run").alias("run"))
-    cells = member_values(newest).filter(F.abs("latitude") < 90)
-    points = cells.withColumns({"x": geo.mercator_x("longitude"), "y": geo.mercator_y("latitude")})
-    inside = shapes.covering_shapes(points, edges).filter(F.expr("array_contains(shapes, region)"))
+    chosen = choose_runs(messages(rows))
+    frames = chosen.select(*FRAME, "cycle").distinct()
+    inside = member_values(rows_of(rows.join(footprint_cells(rows, edges), PLACE, "left_semi"), chosen))
     weight = F.cos(F.radians("latitude"))
     members = inside.groupBy(*FRAME, "perturbationNumber").agg((F.sum(F.col("value") * weight) / F.sum(weight)).alias("_mean"))
     regions = members.groupBy(*FRAME).agg(
         F.count("_mean").alias("members"), F.avg("_mean").alias("mean"), F.min("_mean").alias("low"), F.max("_mean").alias("high")
     )
     return frames.join(regions, FRAME, "left").select(
-        *FRAME, _instant("run").alias("cycle"), F.coalesce("members", F.lit(0)).cast("long").alias("members"), "mean", "low", "high"
+        *FRAME, "cycle", F.coalesce("members", F.lit(0)).cast("long").alias("members"), "mean", "low", "high"
     )

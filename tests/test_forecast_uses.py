@@ -7,7 +7,7 @@ import pytest
 from test_forecast_maps import _footprint, _row
 
 from isobar.functions import geo
-from isobar.operators import ensemble, impacts, interpolation, shapes
+from isobar.operators import common, ensemble, impacts, interpolation, shapes
 from isobar.sources.datasets import FORECAST_SCHEMA
 
 
@@ -16,6 +16,10 @@ def _rows(spark, rows):
     return ensemble.region_rows(spark.createDataFrame(rows * 2, FORECAST_SCHEMA))
 
 
+def _tasks(df):
+    return df.rdd.getNumPartitions()
+
+
 def _at(hour, row):
     """The same row with another valid hour."""
     place = FORECAST_SCHEMA.fieldNames().index("validityTime")
@@ -96,3 +100,14 @@ def test_places_take_the_nearest_cell_however_far(spark):
     assert nearest([(41.5, -100, 1), (40.5, -98.8, 2)])[:2] == (40.5, -98.8)
     assert nearest([(26, -70, 1), (25, -70, 2)])[:2] == (26.0, -70.0)
     assert nearest([(41.5, -100, 1)])[2] == pytest.approx(geo.EARTH_RADIUS / 1000 * math.radians(1))
+
+
+def test_footprints_are_tested_once_per_grid_cell(spark):
+    rows = [_row(1, day, lat, -99, 1.0, member=m) for day in (2, 3, 4) for lat in (40, 43) for m in (1, 2)]
+    edges = shapes.polygon_edges(spark.createDataFrame([_footprint("us48", 39, 42, -101, -97.5)], "shape string, polygon int, rings array<array<struct<x double, y double>>>"))
+    assert [tuple(r) for r in ensemble.footprint_cells(_rows(spark, rows), edges).collect()] == [("us48", 40.0, -99.0)]
+
+
+def _moves(df):
+    """How often rows change tasks by a key, from the job's plan."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
