@@ -108,6 +108,12 @@ def test_footprints_are_tested_once_per_grid_cell(spark):
     assert [tuple(r) for r in ensemble.footprint_cells(_rows(spark, rows), edges).collect()] == [("us48", 40.0, -99.0)]
 
 
+def test_tasks_grow_in_number_with_the_rows_to_summarise(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 4)
+    rows = _rows(spark, [_row(2, 4, lat, -99, 1.0) for lat in range(30, 40)] + [_row(1, 4, 40, -99, 1.0)])
+    assert _tasks(ensemble.summarise(rows)) == 5
+
+
 def _moves(df):
     """How often rows change tasks by a key, from the job's plan."""
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
