@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar import session
-from isobar.functions import geo
-from isobar.operators import shapes
-from isobar.operators.ensemble import CELL, FRAME, member_values, newest_runs, summarise
+from isobar.operators.common import tasks_for
+from isobar.operators.ensemble import CELL, FRAME, PLACE, footprint_cells, member_values, newest_runs, summarise
 
 #: Outdoor temperature in °F at which buildings need neither heating nor cooling.
 BALANCE_POINT = 65.0
 FREEZING = 273.15
-PLACE = ["region", "latitude", "longitude"]
 
 
 def degree_days(rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,11 +22,11 @@ def degree_days(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """
     means = summarise(rows).select(*CELL, "mean", F.to_date("valid_time").alias("day"))
     means = session.save(means, "daily-means")
-    days = means.groupBy("region", "day").agg(F.count_distinct("valid_time").alias("times"))
-    cells = means.groupBy(*PLACE, "day").agg(F.count("*").alias("times"), F.avg("mean").alias("_kelvin"))
-    cells = cells.join(days, ["region", "day", "times"], "left_semi")
-    points = cells.withColumns({"x": geo.mercator_x("longitude"), "y": geo.mercator_y("latitude")})
-    inside = shapes.covering_shapes(points, edges).filter(F.expr("array_contains(shapes, region)"))
+    # Saved, the few days have a known size, so that cells need not move to meet them.
+    days = session.save(means.groupBy("region", "day").agg(F.count_distinct("valid_time").alias("times")), "days")
+    inside = means.join(footprint_cells(means, edges), PLACE, "left_semi").repartition(tasks_for(means.sparkSession, means.count()), *PLACE, "day")
+    inside = inside.groupBy(*PLACE, "day").agg(F.count("*").alias("times"), F.avg("mean").alias("_kelvin"))
+    inside = inside.join(days, ["region", "day", "times"], "left_semi")
     excess = (F.col("_kelvin") - 273.15) * 1.8 + 32 - BALANCE_POINT
     weight = F.cos(F.radians("latitude"))
 
