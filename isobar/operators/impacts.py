@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isobar import session
 from isobar.operators.common import tasks_for
-from isobar.operators.ensemble import CELL, FRAME, PLACE, footprint_cells, member_values, newest_runs, summarise
+from isobar.operators.ensemble import CELL, FRAME, PLACE, footprint_cells, member_values, newest_runs, spot, summarise
 
 #: Outdoor temperature in °F at which buildings need neither heating nor cooling.
 BALANCE_POINT = 65.0
@@ -54,11 +54,12 @@ def freeze_spells(rows: DataFrame, threshold: float = FREEZING) -> DataFrame:
     cells = session.save(cells, "freezing-cells")
     # One row per area and valid time, numbered in time order.
     order = Window.partitionBy("region").orderBy("valid_time")
-    frames = cells.select(*FRAME).distinct().withColumn("_n", F.row_number().over(order))
-    freezing = cells.filter("freezes").join(frames, FRAME)
+    frames = session.save(cells.select(*FRAME).distinct().withColumn("_n", F.row_number().over(order)), "frames")
+    freezing = cells.filter("freezes")
+    freezing = freezing.join(frames, FRAME).select("*", spot()).repartition(tasks_for(cells.sparkSession, freezing.count()), "spot")
     # The frame's number runs ahead of the cell's own count at each break.
-    spell = F.col("_n") - F.row_number().over(Window.partitionBy(*PLACE).orderBy("_n"))
-    return freezing.withColumn("_spell", spell).groupBy(*PLACE, "_spell").agg(
+    spell = F.col("_n") - F.row_number().over(Window.partitionBy("spot", *PLACE).orderBy("_n"))
+    return freezing.withColumn("_spell", spell).groupBy("spot", *PLACE, "_spell").agg(
         F.min("valid_time").alias("first_time"), F.max("valid_time").alias("last_time"),
         F.count("*").alias("times"), F.min("lowest").alias("lowest"),
-    ).drop("_spell")
+    ).drop("_spell", "spot")
