@@ -68,7 +68,10 @@ def _search(wanted: DataFrame, cells: DataFrame, tile: float) -> DataFrame:
 
     around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     asked = wanted.withColumn("_t", F.explode(around)).withColumns({"_row": tile_of("_lat") + F.col("_t.i"), "_col": tile_of("_lon") + F.col("_t.j")})
-    met = asked.join(cells.withColumns({"_row": tile_of("latitude"), "_col": tile_of("longitude")}), [*FRAME, "_row", "_col"], "left")
+    # Most cells lie in no tile around a place. These tiles are few, as they are the same at all times.
+    tiles = session.save(asked.select("region", "_row", "_col").distinct(), "search-tiles")
+    near = cells.withColumns({"_row": tile_of("latitude"), "_col": tile_of("longitude")}).join(tiles, ["region", "_row", "_col"], "left_semi")
+    met = asked.join(near, [*FRAME, "_row", "_col"], "left")
     km = great_circle_km(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
     figures = [c for c in cells.columns if c not in FRAME]
     # Distances that differ by less than a millimetre are a tie.
