@@ -123,3 +123,10 @@ def test_tasks_grow_in_number_with_frozen_cells(spark, monkeypatch):
 def _moves(df):
     """How often rows change tasks by a key, from the job's plan."""
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_lead_times_are_compared_where_members_were_averaged(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 1)
+    rows = _rows(spark, [_row(day, 4, 40, -99, 1.0) for day in (1, 2)])
+    # Points move once; the rest are totals per cycle and per lead time.
+    assert _moves(ensemble.lead_time_error(rows)) <= 3
