@@ -114,6 +114,12 @@ def test_tasks_grow_in_number_with_the_rows_to_summarise(spark, monkeypatch):
     assert _tasks(ensemble.summarise(rows)) == 5
 
 
+def test_tasks_grow_in_number_with_the_rows_to_revise(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 4)
+    rows = _rows(spark, [_row(day, 4, lat, -99, 1.0) for lat in range(30, 40) for day in (1, 2, 3)])
+    assert _tasks(ensemble.revise(rows)) == 10
+
+
 def test_tasks_grow_in_number_with_frozen_cells(spark, monkeypatch):
     monkeypatch.setattr(common, "TASK_ROWS", 4)
     rows = _rows(spark, [_row(1, 4, lat, -99, 1.0) for lat in range(24, 48)])
