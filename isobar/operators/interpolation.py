@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 
 from isobar import session
 from isobar.functions import geo
-from isobar.operators.common import require
+from isobar.operators.common import require, tasks_for
 from isobar.operators.ensemble import CELL, FRAME
 
 #: Tile sizes in degrees for the search of nearest cells; the last one holds everything.
 SEARCH_TILES = (1.0, 8.0, 360.0)
 
 
+def _grid_lines(cells: DataFrame, axis: str) -> DataFrame:
+    """Each frame's grid lines along ``axis`` in order, as one short array ``_lines``."""
+    lines = cells.select(*FRAME, axis).distinct().groupBy(*FRAME).agg(F.sort_array(F.collect_list(axis)).alias("_lines"))
+    return session.save(lines, "grid-lines")
+
+
 def _between_lines(cells: DataFrame, lines: DataFrame, axis: str, across: str, spacing: float) -> DataFrame:
     """Bring values onto the multiples of ``spacing`` along ``axis``.
 
     A multiple between two neighbouring grid lines needs a value on both; one on a line
     takes that line's value alone. ``lines`` are the frames' grid lines.
     """
-    own = lines.select(*FRAME, axis).distinct()
-    own = own.withColumn("_next", F.lead(axis).over(Window.partitionBy(*FRAME).orderBy(axis)))
     line = Window.partitionBy(*FRAME, across).orderBy(axis)
-    near = cells.join(own, [*FRAME, axis]).withColumns({"_found": F.lead(axis).over(line), "_value": F.lead("value").over(line)})
+    # Positions count from 1 and places in the array from 0, so that this is the line after.
+    near = cells.join(lines, FRAME).withColumn("_next", F.get("_lines", F.array_position("_lines", F.col(axis)).cast("int"))).drop("_lines")
+    near = near.withColumns({"_found": F.lead(axis).over(line), "_value": F.lead("value").over(line)})
 
     def steps(c: str) -> Column:
         # Rounded, so that a line at 24.1 is the 241st multiple of 0.1.
@@ -46,8 +52,10 @@ def regrid(cells: DataFrame, spacing: float = 0.25) -> DataFrame:
     """
     require(spacing > 0, "spacing must be above zero")
     cells = session.save(cells.select(*CELL, "value"), "regrid-cells")
-    found = _between_lines(cells, cells, "longitude", "latitude", spacing)
-    found = _between_lines(found, cells, "latitude", "longitude", spacing)
+    # A frame's cells stay in one task, so that neither direction moves them again.
+    found = cells.repartition(tasks_for(cells.sparkSession, cells.count()), *FRAME)
+    found = _between_lines(found, _grid_lines(cells, "longitude"), "longitude", "latitude", spacing)
+    found = _between_lines(found, _grid_lines(cells, "latitude"), "latitude", "longitude", spacing)
     inside = F.lit(False)
     for name, box in geo.FORECAST_WINDOWS.items():
         inside = inside | ((F.col("region") == name) & geo.in_box("latitude", "longitude", box))

@@ -131,6 +131,11 @@ def _moves(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_cells_move_once_onto_the_common_grid(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 1)
+    assert _moves(interpolation.regrid(_cells(spark, [(40, -99, 1.0), (41, -99, 2.0)]))) == 1
+
+
 def test_lead_times_are_compared_where_members_were_averaged(spark, monkeypatch):
     monkeypatch.setattr(common, "TASK_ROWS", 1)
     rows = _rows(spark, [_row(day, 4, 40, -99, 1.0) for day in (1, 2)])
