@@ -139,5 +139,6 @@ def test_cells_move_once_onto_the_common_grid(spark, monkeypatch):
 def test_lead_times_are_compared_where_members_were_averaged(spark, monkeypatch):
     monkeypatch.setattr(common, "TASK_ROWS", 1)
     rows = _rows(spark, [_row(day, 4, 40, -99, 1.0) for day in (1, 2)])
-    # Points move once; the rest are totals per cycle and per lead time.
-    assert _moves(ensemble.lead_time_error(rows)) <= 3
+    plan = ensemble.lead_time_error(rows)._jdf.queryExecution().executedPlan().toString()
+    # Points move once by their place; other moves are of messages and of totals.
+    assert sum("Exchange hashpartitioning" in line and "spot#" in line for line in plan.splitlines()) == 1
