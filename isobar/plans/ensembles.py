@@ -9,9 +9,16 @@ from isobar.operators import ensemble, impacts, interpolation, shapes
 from isobar.plans.maps import PLACES, read_shapes
 from isobar.sources import datasets
 
+#: How much of the table one task reads, unless the session sets it. A packed row takes
+#: about a byte, so that Spark's usual 128 MB would be 100 million rows, which the task
+#: gathers in memory to pass them on.
+READ_BYTES = "8m"
+
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     session.configure(spark)
+    if spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", READ_BYTES)
     session.shared_dir(spark)
     return ensemble.region_rows(datasets.read_forecast_table(spark, root, datasets.HOURLY.table))
 

@@ -8,6 +8,7 @@ from test_forecast_maps import _footprint, _row
 
 from isobar.functions import geo
 from isobar.operators import common, ensemble, impacts, interpolation, shapes
+from isobar.plans import ensembles
 from isobar.sources.datasets import FORECAST_SCHEMA
 
 
@@ -142,3 +143,14 @@ def test_lead_times_are_compared_where_members_were_averaged(spark, monkeypatch)
     plan = ensemble.lead_time_error(rows)._jdf.queryExecution().executedPlan().toString()
     # Points move once by their place; other moves are of messages and of totals.
     assert sum("Exchange hashpartitioning" in line and "spot#" in line for line in plan.splitlines()) == 1
+
+
+def test_tasks_read_small_parts_unless_the_session_sets_them(spark, data_dir):
+    size = "spark.sql.files.maxPartitionBytes"
+    try:
+        for own, used in ((None, ensembles.READ_BYTES), ("64m", "64m")):
+            spark.conf.unset(size) if own is None else spark.conf.set(size, own)
+            ensembles.ensemble_summary(spark, f"{data_dir}/sf0.001")
+            assert spark.conf.get(size) == used
+    finally:
+        spark.conf.unset(size)
