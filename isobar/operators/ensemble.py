@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,27 @@ from isobar.operators.grid import is_finite
 FRAME = ["region", "valid_time"]
 CELL = [*FRAME, "latitude", "longitude"]
 PLACE = ["region", "latitude", "longitude"]
+#: A cell while rows are moved and grouped: ``frame`` stands for its area and valid time.
+SPOT = ["frame", "latitude", "longitude"]
+AREAS = list(geo.FORECAST_WINDOWS)
 
 
 def _instant(moment: str):
     return times.forecast_instant(f"{moment}.date", f"{moment}.clock")
 
 
+def frame_number():
+    """One number for area and valid time, so that the many rows that carry it stay small."""
+    return (F.unix_seconds("valid_time") * len(AREAS) + F.array_position(F.lit(AREAS), F.col("region")) - 1).alias("frame")
+
+
+def frame_columns() -> list:
+    """The area and valid time (``FRAME``) that ``frame`` stands for."""
+    area = F.pmod("frame", F.lit(len(AREAS)))
+    seconds = ((F.col("frame") - area) / len(AREAS)).cast("long")
+    return [F.element_at(F.lit(AREAS), (area + 1).cast("int")).alias("region"), F.timestamp_seconds(seconds).alias("valid_time")]
+
+
 def region_rows(rows: DataFrame) -> DataFrame:
     """Rows inside the map windows with their area and wrapped longitude.
 
@@ -79,18 +96,23 @@ def spot():
     return F.xxhash64(F.col("latitude") + 0.0, F.col("longitude") + 0.0).alias("spot")
 
 
-def rows_of(rows: DataFrame, chosen: DataFrame, *by: str) -> DataFrame:
-    """The rows of the chosen messages with ``valid_time``, ``cycle``, ``age``, ``source`` and ``spot``.
+def rows_of(rows: DataFrame, chosen: DataFrame, *columns: str, by: Sequence[str] = SPOT) -> DataFrame:
+    """The rows of the chosen messages with their cell (``SPOT``) and other ``columns`` of the messages.
 
     They are spread by cell, or by other columns, which serves the aggregations that
-    follow as well, over as many tasks as their number asks for.
+    follow as well, over as many tasks as their number asks for. ``source`` is there only
+    if some cycle has several; else missing values matter to nobody and are left out.
     """
     keys = ["region", "valid", "run", "source_uri"]
-    count = chosen.agg(F.sum("rows")).first()[0] or 0
-    found = chosen.select(*[F.col(k).alias(f"_{k}") for k in keys], "valid_time", "cycle", "age", "source").distinct()
-    met = rows.join(found, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    met = met.select(*CELL, "cycle", "age", "source", "perturbationNumber", "value", spot())
-    return met.repartition(tasks_for(rows.sparkSession, count), *(by or CELL))
+    count, sources = chosen.agg(F.sum("rows"), F.max("source")).first()
+    if (sources or 0) > 1:
+        columns = (*columns, "source")
+    else:
+        rows = rows.filter(is_finite(F.col("value")))
+    found = chosen.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], frame_number(), *columns).distinct()
+    met = rows.join(found, [F.col(k).eqNullSafe(F.col(f"_{i}")) for i, k in enumerate(keys)])
+    met = met.select(*SPOT, *columns, "perturbationNumber", "value", *([spot()] if "spot" in by else []))
+    return met.repartition(tasks_for(rows.sparkSession, count or 0), *by)
 
 
 def newest_runs(rows: DataFrame) -> DataFrame:
@@ -99,43 +121,48 @@ def newest_runs(rows: DataFrame) -> DataFrame:
 
 
 def member_values(rows: DataFrame, *keys: str) -> DataFrame:
-    """One value per cell, member and ``keys``: the greatest finite one of the last source.
+    """One value per cell (``SPOT``), member and ``keys``: the greatest finite one of the last source.
 
     Objects that are stored twice thus count once.
     """
-    member = [*CELL, *keys, "perturbationNumber"]
-    finite = F.when(is_finite(F.col("value")), F.col("value"))
-    found = rows.groupBy(*member, "source").agg(F.max(finite).alias("value"))
-    return found.groupBy(*member).agg(F.max_by("value", "source").alias("value")).filter(F.col("value").isNotNull())
+    member = [*SPOT, *keys, "perturbationNumber"]
+    finite = F.max(F.when(is_finite(F.col("value")), F.col("value"))).alias("value")
+    if "source" in rows.columns:
+        found = rows.groupBy(*member, "source").agg(finite).groupBy(*member).agg(F.max_by("value", "source").alias("value"))
+    else:
+        found = rows.groupBy(*member).agg(finite)
+    return found.filter(F.col("value").isNotNull())
 
 
 def summarise(rows: DataFrame) -> DataFrame:
     """Mean, spread and quantiles over the members of the newest cycle, per cell."""
-    cells = member_values(newest_runs(rows)).groupBy(*CELL).agg(
+    cells = member_values(newest_runs(rows)).groupBy(*SPOT).agg(
         F.count("value").alias("members"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("spread"),
         F.min("value").alias("low"), F.max("value").alias("high"),
         F.percentile("value", F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("_q"),
     )
     quantiles = [F.col("_q")[i].alias(name) for i, name in enumerate(("p10", "median", "p90"))]
-    return cells.select(*CELL, "members", "mean", "spread", "low", "high", *quantiles)
-
-
-def _instant(run: str):
-    return times.forecast_instant(f"{run}.date", f"{run}.clock")
+    return cells.select(*frame_columns(), "latitude", "longitude", "members", "mean", "spread", "low", "high", *quantiles)
 
 
 def revise(rows: DataFrame) -> DataFrame:
     """Change of the cells' ensemble means from the second newest cycle to the newest."""
-    values = member_values(rows_of(rows, choose_runs(messages(rows), 2, least=2)), "age", "cycle")
+    chosen = choose_runs(messages(rows), 2, least=2)
 
     def of_age(age: int, column: str):
         return F.when(F.col("age") == age, F.col(column))
 
-    cells = values.groupBy(*CELL).agg(
-        F.max(of_age(0, "cycle")).alias("cycle"), F.max(of_age(1, "cycle")).alias("previous_cycle"),
-        F.avg(of_age(0, "value")).alias("value"), F.avg(of_age(1, "value")).alias("previous"),
+    cells = member_values(rows_of(rows, chosen, "age"), "age").groupBy(*SPOT).agg(
+        F.avg(of_age(0, "value")).alias("value"), F.avg(of_age(1, "value")).alias("previous")
     ).filter(F.col("value").isNotNull() & F.col("previous").isNotNull())
-    return cells.select(*CELL, "cycle", "previous_cycle", "value", "previous", (F.col("value") - F.col("previous")).alias("change"))
+    # One row per area and valid time: always small enough to broadcast.
+    cycles = F.broadcast(chosen.groupBy(frame_number()).agg(
+        F.max(of_age(0, "cycle")).alias("cycle"), F.max(of_age(1, "cycle")).alias("previous_cycle")
+    ))
+    return cells.join(cycles, "frame").select(
+        *frame_columns(), "latitude", "longitude", "cycle", "previous_cycle", "value", "previous",
+        (F.col("value") - F.col("previous")).alias("change"),
+    )
 
 
 def lead_time_error(rows: DataFrame) -> DataFrame:
@@ -145,15 +172,16 @@ def lead_time_error(rows: DataFrame) -> DataFrame:
     cells where both have a value. Cells are weighted by area.
     """
     chosen = choose_runs(messages(rows).filter(F.col("cycle").isNotNull()), None, least=2)
-    values = member_values(rows_of(rows, chosen, "valid_time", "spot"), "spot", "age", "cycle")
-    means = values.groupBy(*CELL, "spot", "age", "cycle").agg(F.avg("value").alias("value"))
-    last = F.max(F.when(F.col("age") == 0, F.col("value"))).over(Window.partitionBy("spot", *CELL))
+    values = member_values(rows_of(rows, chosen, "age", by=["frame", "spot"]), "spot", "age")
+    means = values.groupBy(*SPOT, "spot", "age").agg(F.avg("value").alias("value"))
+    last = F.max(F.when(F.col("age") == 0, F.col("value"))).over(Window.partitionBy("spot", *SPOT))
     errors = means.withColumn("error", F.col("value") - last).filter("age > 0 and error is not null")
     weight, error = F.cos(F.radians("latitude")), F.col("error")
-    pairs = errors.groupBy(*FRAME, "cycle").agg(
+    cycles = chosen.select(frame_number(), *FRAME, "age", "cycle").distinct()
+    pairs = errors.groupBy("frame", "age").agg(
         F.count("*").alias("cells"), F.sum(weight).alias("weight"), F.sum(weight * error).alias("sum"),
         F.sum(weight * F.abs(error)).alias("absolute"), F.sum(weight * error * error).alias("squared"),
-    ).join(chosen.filter("age = 0").select(*FRAME, F.col("cycle").alias("newest")).distinct(), FRAME)
+    ).join(cycles, ["frame", "age"]).join(cycles.filter("age = 0").select("frame", F.col("cycle").alias("newest")), "frame")
 
     def hours(run: str):
         return ((F.unix_timestamp("valid_time") - F.unix_timestamp(run)) / 3600).cast("double")
@@ -186,10 +214,10 @@ def outlook(rows: DataFrame, edges: DataFrame) -> DataFrame:
     frames = chosen.select(*FRAME, "cycle").distinct()
     inside = member_values(rows_of(rows.join(footprint_cells(rows, edges), PLACE, "left_semi"), chosen))
     weight = F.cos(F.radians("latitude"))
-    members = inside.groupBy(*FRAME, "perturbationNumber").agg((F.sum(F.col("value") * weight) / F.sum(weight)).alias("_mean"))
-    regions = members.groupBy(*FRAME).agg(
+    members = inside.groupBy("frame", "perturbationNumber").agg((F.sum(F.col("value") * weight) / F.sum(weight)).alias("_mean"))
+    regions = members.groupBy("frame").agg(
         F.count("_mean").alias("members"), F.avg("_mean").alias("mean"), F.min("_mean").alias("low"), F.max("_mean").alias("high")
-    )
+    ).select(*frame_columns(), "members", "mean", "low", "high")
     return frames.join(regions, FRAME, "left").select(
         *FRAME, "cycle", F.coalesce("members", F.lit(0)).cast("long").alias("members"), "mean", "low", "high"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isobar import session
 from isobar.operators.common import tasks_for
-from isobar.operators.ensemble import CELL, FRAME, PLACE, footprint_cells, member_values, newest_runs, spot, summarise
+from isobar.operators.ensemble import CELL, FRAME, PLACE, SPOT, footprint_cells, frame_columns, member_values, newest_runs, spot, summarise
 
 #: Outdoor temperature in °F at which buildings need neither heating nor cooling.
 BALANCE_POINT = 65.0
@@ -48,10 +48,10 @@ def freeze_spells(rows: DataFrame, threshold: float = FREEZING) -> DataFrame:
     A time without a value at the cell ends its spell, as does one above the threshold.
     """
     below = F.count_if(F.col("value") < threshold)
-    cells = member_values(newest_runs(rows)).groupBy(*CELL).agg(
+    cells = member_values(newest_runs(rows)).groupBy(*SPOT).agg(
         (2 * below >= F.count("*")).alias("freezes"), F.min("value").alias("lowest")
     )
-    cells = session.save(cells, "freezing-cells")
+    cells = session.save(cells.select(*frame_columns(), "latitude", "longitude", "freezes", "lowest"), "freezing-cells")
     # One row per area and valid time, numbered in time order.
     order = Window.partitionBy("region").orderBy("valid_time")
     frames = session.save(cells.select(*FRAME).distinct().withColumn("_n", F.row_number().over(order)), "frames")

@@ -154,3 +154,14 @@ def test_tasks_read_small_parts_unless_the_session_sets_them(spark, data_dir):
             assert spark.conf.get(size) == used
     finally:
         spark.conf.unset(size)
+
+
+def test_rows_to_revise_move_with_few_columns(spark):
+    rows = [_row(day, 4, 40, -99, value) for day, value in ((1, 1.0), (2, None), (3, 3.0))]
+    table = _rows(spark, rows)
+    moved = ensemble.rows_of(table, ensemble.choose_runs(ensemble.messages(table), 2, least=2), "age")
+    assert moved.columns == ["frame", "latitude", "longitude", "age", "perturbationNumber", "value"]
+    assert moved.count() == 2  # the row without a value stays behind
+    # With a second source, a missing value in the last one hides the first one's.
+    found = ensemble.revise(_rows(spark, [*rows, _row(2, 4, 40, -99, 5.0, source="0"), _row(2, 4, 41, -99, 6.0), _row(3, 4, 41, -99, 8.0)]))
+    assert [(r.region, r.valid_time, r.latitude, r.previous, r.change) for r in found.collect()] == [("us48", dt.datetime(2026, 11, 4), 41.0, 6.0, 2.0)]
