@@ -103,10 +103,10 @@ def rows_of(rows: DataFrame, chosen: DataFrame, *columns: str, by: Sequence[str]
     follow as well, over as many tasks as their number asks for. ``source`` is there only
     if some cycle has several; else missing values matter to nobody and are left out.
     """
-    keys = ["region", "valid", "run", "source_uri"]
+    keys = ["region", "valid.date", "valid.clock", "run.date", "run.clock"]
     count, sources = chosen.agg(F.sum("rows"), F.max("source")).first()
     if (sources or 0) > 1:
-        columns = (*columns, "source")
+        keys, columns = [*keys, "source_uri"], (*columns, "source")
     else:
         rows = rows.filter(is_finite(F.col("value")))
     found = chosen.select(*[F.col(k).alias(f"_{i}") for i, k in enumerate(keys)], frame_number(), *columns).distinct()

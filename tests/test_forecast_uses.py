@@ -6,6 +6,7 @@ import math
 import pytest
 from test_forecast_maps import _footprint, _row
 
+from isobar import session
 from isobar.functions import geo
 from isobar.operators import common, ensemble, impacts, interpolation, shapes
 from isobar.plans import ensembles
@@ -165,3 +166,10 @@ def test_rows_to_revise_move_with_few_columns(spark):
     # With a second source, a missing value in the last one hides the first one's.
     found = ensemble.revise(_rows(spark, [*rows, _row(2, 4, 40, -99, 5.0, source="0"), _row(2, 4, 41, -99, 6.0), _row(3, 4, 41, -99, 8.0)]))
     assert [(r.region, r.valid_time, r.latitude, r.previous, r.change) for r in found.collect()] == [("us48", dt.datetime(2026, 11, 4), 41.0, 6.0, 2.0)]
+
+
+def test_lead_times_need_no_source_names_where_cycles_have_one(spark):
+    table = session.save(spark.createDataFrame([_row(day, 4, 40, -99, 1.0) for day in (1, 2)], FORECAST_SCHEMA), "points")
+    rows = ensemble.region_rows(table)
+    moved = ensemble.rows_of(rows, ensemble.choose_runs(ensemble.messages(rows), None, least=2), "age", by=["frame", "spot"])
+    assert "source_uri" not in moved._jdf.queryExecution().executedPlan().toString()
